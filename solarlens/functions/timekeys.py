@@ -20,6 +20,13 @@ def _int(text: Column) -> Column:
     return text.try_cast("int")
 
 
+def ntz_literal(when) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (or ``date``), free of any zone."""
+    parts = [when.year, when.month, when.day, getattr(when, "hour", 0), getattr(when, "minute", 0),
+             getattr(when, "second", 0)]
+    return F.make_timestamp_ntz(*[F.lit(p) for p in parts])
+
+
 # -- parsing --------------------------------------------------------------------------------
 
 
@@ -32,6 +39,12 @@ def parse_datehour(dh: Column) -> Column:
     )
 
 
+def parse_minute(dt: Column) -> Column:
+    """``yyyy-MM-dd HH:mm`` to a timestamp at that minute, else null."""
+    p = [_int(F.regexp_extract(dt, _DT, i)) for i in range(1, 6)]
+    return F.try_make_timestamp_ntz(p[0], p[1], p[2], p[3], p[4], F.lit(0))
+
+
 def _day_plus_hours(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
     """Midnight of the date plus ``hour`` hours and ``minute`` minutes; hour 24 rolls over."""
     midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
@@ -160,7 +173,7 @@ def floor_minutes(t: Column, step: int) -> Column:
 def season(month: Column) -> Column:
     """Season index of a month number: Mar-May 0, Jun-Aug 1, Sep-Nov 2, other months up to 12 are 3.
 
-    Months above 12 give -1, as do nulls' absence: a null month gives null.
+    Months above 12 give -1; a null month gives null.
     """
     return (
         F.when(month.isNull(), F.lit(None).cast("int"))
