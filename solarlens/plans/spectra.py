@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from solarlens.functions.weights import actinic_uv, erythemal, vitamin_d, vitamin_d_stepped
 from solarlens.operators.spectral import METRICS, Band, band_irradiance, weighted_spectrum, with_light_metrics
 from solarlens.session import read_table
-from solarlens.sources.spectra import isd_files, jaz_files, parse_isd, parse_jaz
+from solarlens.sources.spectra import ENTRY_FIELDS, isd_files, jaz_files, parse_isd, parse_jaz
 
 
 def landed_spectra(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def valid_entries_with_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def isd_entry_parse(spark: SparkSession, root: str) -> DataFrame:
     """Landed ISD files to typed entries: validity, sections, time, CCD temperatures, spectrum."""
-    return isd_entries(spark, root)
+    return isd_entries(spark, root).select(*ENTRY_FIELDS)
 
 
 def jaz_spectra_ingest(spark: SparkSession, root: str) -> DataFrame:

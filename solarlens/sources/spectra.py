@@ -28,32 +28,30 @@ SPECTRUM_TYPE = "array<struct<wl:double,ird:double>>"
 MAP_TYPE = "map<string,string>"
 
 
-def _sections(lines: Column) -> Column:
-    """Known section headers with the range of lines each one owns.
+_KNOWN_HEADER = "|".join(
+    ["\\[Measurement Conditions\\]", "\\[Results\\]", "\\[General Information\\]", "Data"]
+)
 
-    Returns ``array<struct<pos:int, line:string, stop:int>>``: a header at 0-based
-    line ``pos`` owns lines ``pos+1 .. stop-1``.  Unknown ``[..]`` lines are not
-    headers, so they do not end the section they sit in.
+
+def _section_lines(text: Column, header: str) -> Column:
+    """Trimmed lines owned by every occurrence of the section ``header``, in file order.
+
+    A section runs from its header line to the next known header line or the end of
+    the text; unknown ``[..]`` lines do not end it.  One regular-expression pass per
+    section, with no lambda that refers back to the whole file.
     """
-    indexed = F.transform(lines, lambda line, i: F.struct(i.alias("pos"), line.alias("line")))
-    heads = F.filter(indexed, lambda x: x["line"].isin(*ISD_SECTIONS))
-    return F.transform(
-        heads,
-        lambda h, j: F.struct(
-            h["pos"].alias("pos"),
-            h["line"].alias("line"),
-            F.coalesce(F.get(heads, j + 1)["pos"], F.size(lines)).alias("stop"),
-        ),
+    escaped = header.replace("[", "\\[").replace("]", "\\]")
+    pattern = (
+        rf"(?ms)^[ \t]*{escaped}[ \t]*$(.*?)(?=^[ \t]*(?:{_KNOWN_HEADER})[ \t]*$|\z)"
     )
+    bodies = F.regexp_extract_all(text, F.lit(pattern), 1)
+    return F.flatten(F.transform(bodies, lambda b: trimmed_lines(b)))
 
 
-def _section_lines(lines: Column, sections: Column, header: str) -> Column:
-    """All lines owned by every occurrence of ``header``, in file order."""
-    owned = F.transform(
-        F.filter(sections, lambda s: s["line"] == header),
-        lambda s: F.slice(lines, s["pos"] + 2, s["stop"] - s["pos"] - 1),
+def _by_key_then_pos(pairs: Column) -> Column:
+    return F.array_sort(
+        F.transform(pairs, lambda p, i: F.struct(p["k"].alias("k"), i.alias("pos"), p["v"].alias("v")))
     )
-    return F.flatten(owned)
 
 
 def _key_value_pairs(section_lines: Column) -> Column:
@@ -72,58 +70,59 @@ def _key_value_pairs(section_lines: Column) -> Column:
 
 
 def last_value_map(pairs: Column) -> Column:
-    """Key/value pairs (a bound column) to a map in which a repeated key keeps its last value.
+    """Key/value pairs to a map in which a repeated key keeps its last value.
 
-    Sections without repeats, the normal case, go straight to ``map_from_entries``.
+    Pairs are sorted by (key, position) and an entry is kept when the next one has a
+    different key, an O(n log n) pass whose lambdas only see neighbouring elements.
     """
-    keys = F.transform(pairs, lambda p: p["k"])
-    last_only = F.filter(
-        pairs,
-        lambda p, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs)), lambda q: q["k"] == p["k"]),
+    srt = _by_key_then_pos(pairs)
+    last = F.filter(
+        F.zip_with(srt, F.slice(srt, 2, F.size(srt)), lambda cur, nxt: F.when(
+            nxt.isNull() | (nxt["k"] != cur["k"]), F.struct(cur["k"].alias("k"), cur["v"].alias("v"))
+        )),
+        lambda e: e.isNotNull(),
     )
-    unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), pairs).otherwise(last_only)
-    return F.map_from_entries(unique)
+    return F.map_from_entries(last)
 
 
 def sorted_samples(samples: Column) -> Column:
     """Samples tagged with their position and sorted by (wl, pos); input of :func:`dedupe_samples`."""
     return F.array_sort(
-        F.transform(samples, lambda s, i: F.struct(s["wl"].alias("wl"), i.alias("pos"), s["ird"].alias("ird")))
+        F.transform(samples, lambda s, i: F.struct(s["wl"].alias("wl"), i.alias("pos"), s.alias("s")))
     )
 
 
 def dedupe_samples(samples: Column, srt: Column) -> Column:
     """Keep each wavelength once, at its first position and with its last value.
 
-    ``samples`` is a spectrum in file order and ``srt`` its :func:`sorted_samples`,
-    both bound columns.  Spectra without repeats pass through unchanged; otherwise the
-    sorted copy gives each group's first position and last value in O(n log n).
+    ``samples`` is an array of structs with a ``wl`` field, in file order, and ``srt``
+    its :func:`sorted_samples`.  Spectra without repeats pass through unchanged;
+    otherwise each run of equal wavelengths in the sorted copy gives its first position
+    and its last sample, in O(n log n).  Lambdas compare neighbours only.
     """
     wls = F.transform(samples, lambda s: s["wl"])
-    n = F.size(srt)
-    starts = F.filter(
-        F.transform(
-            srt,
-            lambda e, i: F.when((i == 0) | (F.get(srt, i - 1)["wl"] != e["wl"]), e),
-        ),
-        lambda e: e.isNotNull(),
+    following = F.slice(srt, 2, F.size(srt))
+    starts = F.concat(
+        F.slice(srt, 1, 1),
+        F.filter(F.zip_with(following, srt, lambda cur, prev: F.when(cur["wl"] != prev["wl"], cur)),
+                 lambda e: e.isNotNull()),
     )
     ends = F.filter(
-        F.transform(
-            srt,
-            lambda e, i: F.when((i == n - 1) | (F.get(srt, i + 1)["wl"] != e["wl"]), F.struct(e["ird"].alias("ird"))),
-        ),
+        F.zip_with(srt, following, lambda cur, nxt: F.when(nxt.isNull() | (nxt["wl"] != cur["wl"]), cur)),
         lambda e: e.isNotNull(),
     )
     merged = F.array_sort(
-        F.zip_with(starts, ends, lambda s, e: F.struct(s["pos"].alias("pos"), s["wl"].alias("wl"), e["ird"].alias("ird")))
+        F.zip_with(starts, ends, lambda a, b: F.struct(a["pos"].alias("pos"), b["s"].alias("s")))
     )
-    deduped = F.transform(merged, lambda m: F.struct(m["wl"].alias("wl"), m["ird"].alias("ird")))
+    deduped = F.transform(merged, lambda m: m["s"])
     return F.when(F.size(F.array_distinct(wls)) == F.size(wls), samples).otherwise(deduped)
 
 
 def _numeric_pairs(lines: Column, sep_regex: str) -> Column:
-    """Lines made of exactly two numbers separated by ``sep_regex``, as samples."""
+    """Lines made of exactly two numbers separated by ``sep_regex``, as samples.
+
+    Each sample keeps ``txt``, the irradiance as written in the file.
+    """
     parts = F.transform(lines, lambda line: F.split(line, sep_regex))
     good = F.filter(
         parts,
@@ -136,6 +135,7 @@ def _numeric_pairs(lines: Column, sep_regex: str) -> Column:
         lambda p: F.struct(
             F.get(p, 0).try_cast("double").alias("wl"),
             F.get(p, 1).try_cast("double").alias("ird"),
+            F.get(p, 1).alias("txt"),
         ),
     )
 
@@ -164,34 +164,52 @@ def _first_token_number(text: Column) -> Column:
     return F.regexp_extract(text, r"^\s*(\S+)", 1).try_cast("double")
 
 
+ENTRY_FIELDS = [
+    "file_id", "file_path", "file_name", "valid", "error", "measured_at", "ccd_temp", "dc_ccd_temp",
+    "measurement_conditions", "results", "general_information", "spectrum",
+]
+
+
+def _plain_spectrum(samples: Column) -> Column:
+    return F.transform(samples, lambda x: F.struct(x["wl"].alias("wl"), x["ird"].alias("ird")))
+
+
+def _first_line_is(content: Column, marker: str) -> Column:
+    """Whether the first trimmed line of a file is ``marker``, reading only its first bytes."""
+    head = decode_utf8(F.substring(content, 1, 4096))
+    first = F.btrim(F.substring_index(head, "\n", 1), F.lit(_BLANKS))
+    return F.coalesce(first == F.lit(marker), F.lit(False))
+
+
 def parse_isd(files: DataFrame) -> DataFrame:
     """Parse landed ISD files into entries.
 
     ``files`` has ``file_id``, ``path`` and ``content`` (binary).  Returns one row per
     file with ``file_id, file_path, file_name, valid, error, measured_at, ccd_temp,
-    dc_ccd_temp, measurement_conditions, results, general_information, spectrum``.
+    dc_ccd_temp, measurement_conditions, results, general_information, spectrum`` and
+    ``ird_text``, the irradiance texts as written, aligned with ``spectrum``.
     A file is valid iff its first trimmed line is ``[Curve Information]``; invalid
     rows keep an ``error`` and have null sections and spectrum.
 
     Intermediate arrays are bound to columns between projections so that each is
-    computed once per file, not once per use.
+    computed once per file, and no lambda refers to a whole-file array, so the cost
+    stays linear in the file size however the optimizer rearranges the projections.
     """
-    lines = F.col("_lines")
-    sections = F.col("_sections")
+    text = F.col("_text")
     staged = files.select(
         "file_id",
         F.col("path").alias("file_path"),
-        trimmed_lines(decode_utf8(F.col("content"))).alias("_lines"),
-    ).withColumn("_sections", _sections(lines))
-    valid = F.coalesce(F.get(lines, 0) == F.lit(ISD_FIRST_LINE), F.lit(False))
+        _first_line_is(F.col("content"), ISD_FIRST_LINE).alias("valid"),
+        decode_utf8(F.col("content")).alias("_text"),
+    )
     split = staged.select(
         "file_id",
         "file_path",
-        valid.alias("valid"),
-        _key_value_pairs(_section_lines(lines, sections, "[Measurement Conditions]")).alias("_mc"),
-        _key_value_pairs(_section_lines(lines, sections, "[Results]")).alias("_res"),
-        _key_value_pairs(_section_lines(lines, sections, "[General Information]")).alias("_gi"),
-        _numeric_pairs(_section_lines(lines, sections, "Data"), "\t").alias("_samples"),
+        "valid",
+        _key_value_pairs(_section_lines(text, "[Measurement Conditions]")).alias("_mc"),
+        _key_value_pairs(_section_lines(text, "[Results]")).alias("_res"),
+        _key_value_pairs(_section_lines(text, "[General Information]")).alias("_gi"),
+        _numeric_pairs(_section_lines(text, "Data"), "\t").alias("_samples"),
     )
     mapped = split.select(
         "file_id",
@@ -220,7 +238,11 @@ def parse_isd(files: DataFrame) -> DataFrame:
         F.when(ok, mc).alias("measurement_conditions"),
         F.when(ok, F.col("results")).alias("results"),
         F.when(ok, gi).alias("general_information"),
-        F.when(ok, dedupe_samples(F.col("_samples"), F.col("_srt"))).alias("spectrum"),
+        F.when(ok, dedupe_samples(F.col("_samples"), F.col("_srt"))).alias("_spectrum"),
+    ).select(
+        *ENTRY_FIELDS[:-1],
+        _plain_spectrum(F.col("_spectrum")).alias("spectrum"),
+        F.transform(F.col("_spectrum"), lambda x: x["txt"]).alias("ird_text"),
     )
 
 
@@ -249,10 +271,11 @@ def parse_jaz(files: DataFrame) -> DataFrame:
         "file_id",
         "file_path",
         "valid",
-        F.when(F.col("valid"), dedupe_samples(F.col("_samples"), F.col("_srt"))).alias("spectrum"),
-        F.when(F.col("valid"), F.size("_samples")).otherwise(F.lit(0)).cast("int").alias("_n"),
-    ).select("file_id", "file_path", "valid", "spectrum",
-             F.when(F.col("valid"), F.size("spectrum")).otherwise(F.lit(0)).cast("int").alias("n_samples"))
+        _plain_spectrum(F.when(F.col("valid"), dedupe_samples(F.col("_samples"), F.col("_srt")))).alias("spectrum"),
+    ).select(
+        "file_id", "file_path", "valid", "spectrum",
+        F.when(F.col("valid"), F.size("spectrum")).otherwise(F.lit(0)).cast("int").alias("n_samples"),
+    )
 
 
 def isd_files(files: DataFrame) -> DataFrame:
