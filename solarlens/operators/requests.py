@@ -59,7 +59,7 @@ def uvi_requests(stations: DataFrame, day: dt.date) -> DataFrame:
 
 def normalised_address(address: Column) -> Column:
     """Address trimmed of edge blanks with runs of blanks collapsed to one space."""
-    return F.regexp_replace(F.trim(address), r"\s+", " ")
+    return F.trim(F.regexp_replace(address, r"\s+", " "))
 
 
 def geocode_requests(stations: DataFrame) -> DataFrame:

@@ -165,6 +165,17 @@ def with_light_metrics(df: DataFrame, spectrum: str = "spectrum") -> DataFrame:
     return out.select(*others, *METRICS)
 
 
+TABLE_ENTRY_COLUMNS = [
+    "file_id", "file_path", "valid", "error", "measured_at", "measured_date", "ccd_temp", "dc_ccd_temp",
+]
+
+
+def light_metrics_table(entries: DataFrame) -> DataFrame:
+    """Entries (valid or not) to the light-metrics table layout; invalid rows get null metrics."""
+    staged = entries.withColumn("measured_date", F.to_date("measured_at"))
+    return with_light_metrics(staged).select(*TABLE_ENTRY_COLUMNS, *METRICS)
+
+
 def band_irradiance(entries: DataFrame, bands: Sequence[Band], key: str = "file_id",
                     include_last: bool = False) -> DataFrame:
     """One row per entry and band: ``key, lo, hi, weighting, rule, value``."""

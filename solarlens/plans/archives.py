@@ -173,3 +173,18 @@ def merge_final(view: DataFrame, records: DataFrame) -> DataFrame:
 def pm_final_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The hourly air-quality table after merging finalised workbook values into it."""
     return merge_final(pm_hourly_latest(spark, root), A.workbook_records(archive_files(spark, root)))
+
+
+# Reference SQL (DuckDB) over ``archive_files``.
+ARCHIVE_FILE_INVENTORY_SQL = """
+SELECT path, kind,
+       CASE WHEN kind IN ('asos', 'sky', 'uvab')
+            THEN NULLIF(regexp_extract(path, '^/?archive/[^/]+/([^/]+)/', 1), '') END AS station_code,
+       TRY_CAST(NULLIF(regexp_extract(path, '(?:^|/)(\\d{4})(?:/|$)', 1), '') AS INTEGER) AS year,
+       CASE WHEN file_name LIKE '%\\_UVA\\_%' ESCAPE '\\' THEN 'UVA'
+            WHEN file_name LIKE '%\\_UVB\\_%' ESCAPE '\\' THEN 'UVB' END AS band,
+       file_name, length
+FROM (SELECT path, length, NULLIF(regexp_extract(path, '^/?archive/([^/]+)/', 1), '') AS kind,
+             regexp_extract(path, '[^/]*$', 0) AS file_name
+      FROM archive_files)
+"""

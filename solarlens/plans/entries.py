@@ -214,3 +214,9 @@ def minute_spectrum_lookup(spark: SparkSession, root: str) -> DataFrame:
     ).select("row_key").distinct()
     absent = spark.createDataFrame([(ABSENT_MINUTE,)], "row_key string")
     return C.spectrum_of_minutes(spark, store, keys.unionByName(absent))
+
+
+# Reference SQL (DuckDB) over ``spectra_files``.
+FILE_TIME_KST_SQL = """
+SELECT file_id, strftime(modified_at + INTERVAL 9 HOUR, '%Y-%m-%d %H:%M') AS kst FROM spectra_files
+"""

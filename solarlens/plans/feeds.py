@@ -143,3 +143,13 @@ def sun_angle_pages_parse(spark: SparkSession, root: str) -> DataFrame:
 def sunrise_pages_parse(spark: SparkSession, root: str) -> DataFrame:
     """Sunrise, culmination and sunset clock times of rise/set pages."""
     return PG.rise_set_times(read_table(spark, root, "sun_pages"))
+
+
+# Reference SQL (DuckDB) over ``forecast_replies``.
+FORECAST_ISSUE_TIME_SQL = """
+SELECT reply_id, fetched_at, issue_at, strftime(issue_at, '%Y%m%d') AS base_date, strftime(issue_at, '%H%M') AS base_time
+FROM (SELECT reply_id, fetched_at,
+             date_trunc('hour', fetched_at) - to_hours(CAST((hour(fetched_at) + 1) % 3 AS BIGINT))
+             + INTERVAL 30 MINUTE AS issue_at
+      FROM forecast_replies)
+"""

@@ -182,3 +182,120 @@ def export_rows(log: DataFrame) -> DataFrame:
 def pm_table_export(spark: SparkSession, root: str) -> DataFrame:
     """The rows the export fan-out writes: compacted rows reduced to four text columns."""
     return export_rows(pm_log(spark, root))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landed ``pm_log`` table.
+_TRIM = "' \t\n\r'"
+_DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+
+
+def _sql_double(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}, {_TRIM}), '{_DECIMAL}') "
+            f"THEN TRY_CAST(trim({col}, {_TRIM}) AS DOUBLE) END")
+
+
+def _sql_int(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}, {_TRIM}), '[+-]?\\d+') "
+            f"THEN TRY_CAST(trim({col}, {_TRIM}) AS INTEGER) END")
+
+
+PM_HOURLY_LATEST_SQL = f"""
+WITH keyed AS (
+  SELECT trim(station) AS station,
+         CASE WHEN regexp_full_match(datehour, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}')
+              THEN try_strptime(datehour, '%Y-%m-%d %H') END AS dh,
+         khaiGrade, khaiValue, no2, co, o3, so2, pm10, pm25, logged_at
+  FROM pm_log
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station, dh ORDER BY logged_at DESC, khaiValue DESC NULLS LAST,
+             pm10 DESC NULLS LAST, pm25 DESC NULLS LAST, no2 DESC NULLS LAST, o3 DESC NULLS LAST,
+             co DESC NULLS LAST, so2 DESC NULLS LAST, khaiGrade DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY station, dh) AS n_versions
+  FROM keyed WHERE dh IS NOT NULL
+)
+SELECT station, dh AS datehour, {_sql_int('khaiGrade')} AS khai_grade, {_sql_int('khaiValue')} AS khai_value,
+       {_sql_double('no2')} AS no2, {_sql_double('co')} AS co, {_sql_double('o3')} AS o3,
+       {_sql_double('so2')} AS so2, {_sql_double('pm10')} AS pm10, {_sql_double('pm25')} AS pm25,
+       logged_at, n_versions
+FROM ranked WHERE rn = 1
+"""
+
+PM_GRADES_SQL = f"""
+SELECT station, datehour, pm10, pm25,
+       CASE WHEN pm10 IS NULL OR isnan(pm10) THEN NULL WHEN pm10 <= 30 THEN 1 WHEN pm10 <= 80 THEN 2
+            WHEN pm10 <= 150 THEN 3 ELSE 4 END AS pm10_grade,
+       CASE WHEN pm25 IS NULL OR isnan(pm25) THEN NULL WHEN pm25 <= 15 THEN 1 WHEN pm25 <= 35 THEN 2
+            WHEN pm25 <= 75 THEN 3 ELSE 4 END AS pm25_grade
+FROM ({PM_HOURLY_LATEST_SQL})
+"""
+
+READING_SEASONS_SQL = f"""
+SELECT station, datehour, strftime(datehour, '%Y-%m-%d') AS d, year(datehour) AS year, month(datehour) AS month,
+       day(datehour) AS day, strftime(datehour, '%m') AS month_str, hour(datehour) AS hour,
+       CASE WHEN month(datehour) BETWEEN 3 AND 5 THEN 0 WHEN month(datehour) BETWEEN 6 AND 8 THEN 1
+            WHEN month(datehour) BETWEEN 9 AND 11 THEN 2 WHEN month(datehour) <= 12 THEN 3 ELSE -1 END AS season
+FROM ({PM_HOURLY_LATEST_SQL})
+"""
+
+AIRQ_DAILY_MEANS_SQL = f"""
+SELECT station, CAST(datehour AS DATE) AS date, count(pm10) AS n_hours, avg(pm10) AS mean_pm10,
+       avg(pm25) AS mean_pm25, max(pm10) AS max_pm10
+FROM ({PM_HOURLY_LATEST_SQL}) GROUP BY 1, 2
+"""
+
+ROWWISE_POLLUTANT_STATS_SQL = f"""
+SELECT station, datehour, no2 + co + o3 + so2 AS row_sum, (no2 + co + o3 + so2) / 4.0 AS row_mean,
+       CASE WHEN no2 IS NULL OR co IS NULL OR o3 IS NULL OR so2 IS NULL THEN NULL
+            ELSE greatest(no2, co, o3, so2) END AS row_max,
+       CASE WHEN no2 IS NULL OR co IS NULL OR o3 IS NULL OR so2 IS NULL THEN NULL
+            ELSE least(no2, co, o3, so2) END AS row_min
+FROM ({PM_HOURLY_LATEST_SQL})
+"""
+
+PM_GRADE_HOURS_BY_SEASON_SQL = f"""
+SELECT g.station, s.season, g.pm10_grade, count(*) AS n_hours
+FROM ({PM_GRADES_SQL}) g JOIN ({READING_SEASONS_SQL}) s ON g.station = s.station AND g.datehour = s.datehour
+GROUP BY 1, 2, 3
+"""
+
+PM_LOG_HIGH_WATER_SQL = """
+SELECT station,
+       max(CASE WHEN regexp_full_match(datehour, '\\d{4}-\\d{2}-\\d{2} \\d{2}')
+                THEN try_strptime(datehour, '%Y-%m-%d %H') END) AS last_datehour,
+       max(logged_at) AS last_logged_at, count(*) AS n_rows
+FROM pm_log GROUP BY ROLLUP (station)
+"""
+
+PM_LOG_COMPACTION_SQL = """
+SELECT DISTINCT station, datehour, khaiGrade, khaiValue, no2, co, o3, so2, pm10, pm25, logged_at
+FROM pm_log ORDER BY station, datehour
+"""
+
+PM_TABLE_EXPORT_SQL = """
+SELECT station, datehour, pm10, pm25
+FROM (SELECT DISTINCT station, datehour, khaiGrade, khaiValue, no2, co, o3, so2, pm10, pm25, logged_at FROM pm_log)
+"""
+
+PM_VALUE_CASTS_SQL = f"""
+SELECT value,
+       regexp_full_match(trim(value, {_TRIM}), '{_DECIMAL}') AS is_number,
+       {_sql_double('value')} AS as_double,
+       {_sql_int('value')} AS as_int
+FROM (SELECT DISTINCT unnest([khaiGrade, khaiValue, no2, co, o3, so2, pm10, pm25]) AS value FROM pm_log)
+WHERE value IS NOT NULL
+"""
+
+
+def _clear_day_sql() -> str:
+    from solarlens.functions.calendar import CLEAR_DAYS
+
+    listed = ", ".join(f"DATE '{d}'" for d in CLEAR_DAYS)
+    return f"""
+SELECT date, CASE WHEN date IN ({listed}) THEN 1 ELSE 0 END AS clear
+FROM (SELECT DISTINCT CAST(try_strptime(substr(datehour, 1, 10), '%Y-%m-%d') AS DATE) AS date FROM pm_log
+      WHERE regexp_full_match(substr(datehour, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}'))
+WHERE date IS NOT NULL
+"""
+
+
+CLEAR_DAY_FLAG_SQL = _clear_day_sql()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlens.functions.weights import actinic_uv, erythemal, vitamin_d, vitamin_d_stepped
-from solarlens.operators.spectral import METRICS, Band, band_irradiance, weighted_spectrum, with_light_metrics
+from solarlens.operators.spectral import Band, band_irradiance, light_metrics_table, weighted_spectrum, with_light_metrics
 from solarlens.session import read_table
 from solarlens.sources.spectra import ENTRY_FIELDS, isd_files, jaz_files, parse_isd, parse_jaz
 
@@ -48,15 +48,6 @@ def entry_light_metrics(spark: SparkSession, root: str) -> DataFrame:
     return with_light_metrics(valid_entries(spark, root).select("file_id", "spectrum")).drop("spectrum")
 
 
-ENTRY_COLUMNS = ["file_id", "file_path", "valid", "error", "measured_at", "measured_date", "ccd_temp", "dc_ccd_temp"]
-
-
-def light_metrics_table(entries: DataFrame) -> DataFrame:
-    """Entries (valid or not) to the light-metrics table layout; invalid rows get null metrics."""
-    staged = entries.withColumn("measured_date", F.to_date("measured_at"))
-    return with_light_metrics(staged).select(*ENTRY_COLUMNS, *METRICS)
-
-
 def spectra_to_light_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Every ISD file, valid or not, with its entry fields and 15 light metrics."""
     return light_metrics_table(isd_entries(spark, root))

@@ -111,3 +111,35 @@ def sunrise_backfill_requests(spark: SparkSession, root: str) -> DataFrame:
     return RQ.daily_calendar(uv_sites_with_coordinates(spark, root), first, last).select(
         "station_id", "lat", "lon", "date"
     )
+
+
+# Reference SQL (DuckDB) for the request tables and the grid mapping, over ``stations`` and ``grid_nodes``.
+AIRQ_REQUESTS_SQL = """
+SELECT DISTINCT trim(s.name) AS station_name, t.term, t.data_term, t.num_of_rows
+FROM stations s, (VALUES ('hourly', 'DAILY', 25), ('daily', 'DAILY', 25), ('month', 'MONTH', 744),
+                         ('3month', '3MONTH', 2232)) AS t(term, data_term, num_of_rows)
+WHERE s.kind = 'airq'
+"""
+
+UVI_REQUESTS_SQL = """
+SELECT station_id, station_code AS stn_code, '202006150300' AS d_str FROM stations WHERE kind = 'uv'
+"""
+
+GEOCODE_REQUESTS_SQL = """
+SELECT DISTINCT trim(regexp_replace(address, '\\s+', ' ', 'g')) AS query FROM stations
+WHERE address IS NOT NULL AND trim(regexp_replace(address, '\\s+', ' ', 'g')) <> ''
+"""
+
+STATION_FORECAST_GRID_SQL = """
+WITH s AS (SELECT station_id, address, string_split_regex(trim(address), '\\s+') AS t FROM stations),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parent_code, level, name ORDER BY node_code DESC) AS rn
+                     FROM grid_nodes) WHERE rn = 1)
+SELECT s.station_id, s.address,
+       CAST(CASE WHEN n3.node_code IS NOT NULL THEN n3.nx ELSE 63 END AS INTEGER) AS nx,
+       CAST(CASE WHEN n3.node_code IS NOT NULL THEN n3.ny ELSE 111 END AS INTEGER) AS ny,
+       n3.node_code IS NOT NULL AS matched
+FROM s
+LEFT JOIN n n1 ON n1.level = 1 AND n1.parent_code IS NULL AND len(s.t) >= 3 AND n1.name = s.t[1]
+LEFT JOIN n n2 ON n2.level = 2 AND n2.parent_code = n1.node_code AND n2.name = s.t[2]
+LEFT JOIN n n3 ON n3.level = 3 AND n3.parent_code = n2.node_code AND n3.name = s.t[3]
+"""

@@ -12,14 +12,12 @@ a staging folder and then swapped in with a dynamic partition overwrite.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solarlens.functions.weights import wavelength_key
 from solarlens.operators.spectral import METRICS
-from solarlens.sinks.tables import path_exists
+from solarlens.sinks.tables import path_exists, replace_partitions
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "date"]
 STORE_SCHEMA = (
@@ -81,30 +79,8 @@ def _read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _replace_dates(spark: SparkSession, store: str, rows: DataFrame, dates: DataFrame) -> None:
-    """Make the given date partitions of ``store`` hold exactly ``rows``.
-
-    ``rows`` goes to a staging folder first, then replaces the partitions it covers
-    through a dynamic partition overwrite.  A listed date left without rows is
-    overwritten with an empty file set, so it reads as empty.
-    """
-    staged = f"{store.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").partitionBy("date").parquet(staged)
-    fresh = spark.read.schema(STORE_SCHEMA).parquet(staged)
-    # Dates left without rows, found before the store changes (``dates`` may read it).
-    emptied = [d for (d,) in dates.join(fresh.select("date").distinct(), "date", "left_anti").toLocalIterator()]
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(store))
-    for d in emptied:
-        part = f"{store.rstrip('/')}/date={d.isoformat()}"
-        spark.createDataFrame([], STORE_SCHEMA).drop("date").write.mode("overwrite").parquet(part)
-    _remove_own_folder(spark, staged)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    """Make the given date partitions of ``store`` hold exactly ``rows`` (staged, then swapped in)."""
+    replace_partitions(spark, store, rows, "date", STORE_SCHEMA, listed=dates)
 
 
 def upsert_entries(spark: SparkSession, store: str, entries: DataFrame) -> None:

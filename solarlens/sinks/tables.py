@@ -136,3 +136,43 @@ def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str] = ("st
     staged = f"{table.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     out.write.mode("errorifexists").parquet(staged)
     return swap_in(spark, staged, table)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created earlier in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str,
+                       schema: str, listed: Optional[DataFrame] = None) -> None:
+    """Make the partitions ``rows`` covers (and any ``listed`` values) hold exactly ``rows``.
+
+    ``rows`` may read ``table`` itself: it is written to a staging folder first, and the
+    staged copy then replaces the covered partitions with a dynamic partition
+    overwrite, leaving all other partitions untouched.  A listed partition left
+    without rows is overwritten with an empty file set.  The table is created when
+    absent.
+    """
+    # One shuffle by partition value, so each partition is written as one file set by
+    # one task instead of a file from every task.
+    rows = rows.repartition(partition_col)
+    if not path_exists(spark, table):
+        if not rows.isEmpty():
+            rows.write.mode("errorifexists").partitionBy(partition_col).parquet(table)
+        return
+    staged = f"{table.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
+    fresh = spark.read.schema(schema).parquet(staged)
+    emptied = []
+    if listed is not None:
+        # Found before the table changes, since ``listed`` may read it.
+        emptied = [v for (v,) in listed.select(partition_col).distinct()
+                   .join(fresh.select(partition_col).distinct(), partition_col, "left_anti").toLocalIterator()]
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table))
+    for value in emptied:
+        text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+        part = f"{table.rstrip('/')}/{partition_col}={text}"
+        spark.createDataFrame([], schema).drop(partition_col).write.mode("overwrite").parquet(part)
+    remove_own_folder(spark, staged)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from solarlens.functions import timekeys as T
 from solarlens.functions import values as V
@@ -57,7 +58,7 @@ def inventory(files: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def decode_euc_kr(content: pd.Series) -> pd.Series:
     """Decode EUC-KR bytes (vectorised per Arrow batch); undecodable bytes are replaced."""
     return content.map(lambda b: None if b is None else bytes(b).decode("euc-kr", errors="replace"))
