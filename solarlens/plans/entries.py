@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from solarlens.functions import timekeys as T
 from solarlens.functions import values as V
@@ -55,12 +57,30 @@ def write_documents(entries: DataFrame, collection: str) -> bool:
     return write_json_lines(E.documents(entries), collection)
 
 
+def stored_documents(spark: SparkSession, collection: str, schema: StructType) -> DataFrame:
+    """The documents of a collection folder read with their schema (empty when none were written)."""
+    try:
+        return spark.read.schema(schema).json(collection)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def document_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with a UV index of at least 3 and a colour temperature above 6000 K."""
+    """Stored documents with a UV index of at least 3 and a colour temperature above 6000 K.
+
+    The documents are written to a collection once and the condition runs over the
+    stored collection, so the spectral metrics are computed once per entry and the
+    nested condition reads only the stored fields.
+    """
     docs = entry_documents(spark, root)
+    collection = f"{run_dir(spark, 'document_filter')}/documents"
+    write_json_lines(docs, collection)
+    stored = stored_documents(spark, collection, docs.schema)
     uvi = F.try_element_at(F.col("data.uv"), F.lit("uvi"))
     cct = V.to_double(F.try_element_at(F.col("data.results"), F.lit("CCT")))
-    return E.filter_documents(docs, (uvi >= 3) & (cct > 6000)).select(
+    return E.filter_documents(stored, (uvi >= 3) & (cct > 6000)).select(
         "file_id", "datetime", uvi.alias("uvi"), cct.alias("cct")
     )
 
