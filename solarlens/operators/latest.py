@@ -1,9 +1,10 @@
 """Keyed "pick one row" operators built on aggregation rather than windows.
 
 ``max`` over a struct whose leading fields are the ordering keys picks the winning
-row of each key with a hash aggregate: partial aggregation runs before the shuffle,
-so each task sends at most one row per key it holds and a hot key cannot pile up
-unbounded rows in one task.
+row of each key with an aggregate.  Spark runs it as a sort-based aggregate (struct
+buffers are not fixed-width): partial aggregation still runs before the shuffle, so
+each task sends at most one row per key it holds, a hot key cannot pile up unbounded
+rows in one task, and the sorts spill to disk instead of failing.
 """
 
 from __future__ import annotations
