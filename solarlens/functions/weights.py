@@ -54,7 +54,12 @@ WEIGHTINGS = ("none", "ery", "vitd", "vitd_step", "actinic_uv")
 
 
 def _lit_array(values) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
+    """A literal ``array<double>``, built from one SQL text rather than one call per element."""
+    return F.expr("array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")")
+
+
+def _lit_int_array(values) -> Column:
+    return F.expr("array(" + ", ".join(str(int(v)) for v in values) + ")")
 
 
 def erythemal(wl: Column) -> Column:
@@ -94,10 +99,7 @@ def vitamin_d(wl: Column) -> Column:
 def actinic_uv(wl: Column) -> Column:
     """Actinic UV hazard weight, linear between the 54 knots, on [200, 400)."""
     first = ACTINIC_KNOTS_NM[0]
-    seg = F.get(
-        F.array(*[F.lit(s) for s in _ACTINIC_SEGMENT]),
-        (F.floor(wl) - first).cast("int"),
-    )
+    seg = F.get(_lit_int_array(_ACTINIC_SEGMENT), (F.floor(wl) - first).cast("int"))
     knots = _lit_array(ACTINIC_KNOTS_NM)
     weights = _lit_array(ACTINIC_WEIGHTS)
     a, b = F.get(knots, seg), F.get(knots, seg + 1)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarlens.functions.weights import WEIGHTINGS, weight
+from solarlens.session import keep_filters_above
 
 RULES = ("rect", "trapezoid")
 
@@ -110,7 +111,7 @@ def with_band_integrals(
     out = staged.select(
         "*", *[F.col("_sums")[n].alias(b.name) for n, b in zip(names, bands)]
     )
-    return out.drop("_ws", "_iv", "_sums")
+    return keep_filters_above(out.drop("_ws", "_iv", "_sums"))
 
 
 # Bands behind the 15 light metrics: the visible total and its four parts, then UV.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from solarlens.functions.weights import actinic_uv, erythemal, vitamin_d, vitamin_d_stepped
 from solarlens.operators.spectral import Band, band_irradiance, light_metrics_table, weighted_spectrum, with_light_metrics
-from solarlens.session import read_table
+from solarlens.session import read_table, spread_over_cores
 from solarlens.sources.spectra import ENTRY_FIELDS, isd_files, jaz_files, parse_isd, parse_jaz
 
 
@@ -22,7 +22,7 @@ def landed_spectra(spark: SparkSession, root: str) -> DataFrame:
 
 def isd_entries(spark: SparkSession, root: str) -> DataFrame:
     """Every landed ISD file parsed into one entry row."""
-    return parse_isd(isd_files(landed_spectra(spark, root)))
+    return parse_isd(spread_over_cores(isd_files(landed_spectra(spark, root))))
 
 
 def valid_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def isd_entry_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def jaz_spectra_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Landed Jaz text files to spectra, valid only after the processed-data begin marker."""
-    return parse_jaz(jaz_files(landed_spectra(spark, root)))
+    return parse_jaz(spread_over_cores(jaz_files(landed_spectra(spark, root))))
 
 
 def entry_light_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Session-level helpers: reading input tables and finding shared working storage."""
+"""Session-level helpers: reading tables, shared working storage and plan shaping for file rows."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +35,32 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run of job ``label`` under the shared folder."""
     return f"{shared_dir(spark)}/solarlens/{label}/{uuid.uuid4().hex}"
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame of few partitions over every core of the cluster.
+
+    Rows holding whole landed files cost far more CPU than their bytes suggest, and a
+    small table stored in few row groups scans as few partitions, leaving most cores
+    idle.  When the plan already has at least as many partitions as the cluster has
+    cores (any table of real size) the DataFrame is returned unchanged, so large inputs
+    are never shuffled; otherwise the rows are dealt round-robin over the cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def keep_filters_above(df: DataFrame) -> DataFrame:
+    """The same rows and columns, with later filters kept above this point of the plan.
+
+    Catalyst moves a filter on a computed column below the projection that computes it
+    by substituting the column's expression.  For columns that are the result of a
+    whole-file parse or a pass over a spectrum, that would evaluate the parse again
+    inside the filter, and possibly before a repartition, on fewer tasks.  Passing the
+    row through ``inline`` of a one-element array makes the columns generator outputs,
+    which filters cannot be pushed below; the cost is one struct per row.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.inline(F.array(row)))
