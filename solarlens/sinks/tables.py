@@ -154,9 +154,10 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partiti
     without rows is overwritten with an empty file set.  The table is created when
     absent.
     """
-    # One shuffle by partition value, so each partition is written as one file set by
-    # one task instead of a file from every task.
-    rows = rows.repartition(partition_col)
+    # One shuffle by partition value, so each partition is written by few tasks instead
+    # of a file from every task.  ``rebalance`` lets adaptive execution split a partition
+    # value holding a large share of the rows over several tasks and merge small ones.
+    rows = rows.hint("rebalance", partition_col)
     if not path_exists(spark, table):
         if not rows.isEmpty():
             rows.write.mode("errorifexists").partitionBy(partition_col).parquet(table)

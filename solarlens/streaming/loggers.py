@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from solarlens.functions import timekeys as T
 from solarlens.operators.latest import pick_per_key
 from solarlens.operators.spectral import METRICS, light_metrics_table
+from solarlens.session import spread_over_cores
 from solarlens.sinks.tables import write_csv, write_parquet, write_sql
 from solarlens.sources import replies as R
 from solarlens.sources.spectra import isd_files, parse_isd
@@ -195,7 +196,7 @@ def ingest_spectra_stream(spark: SparkSession, source: str, table: str, checkpoi
     new file and a new row.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = light_metrics_table(parse_isd(isd_files(batch))).persist()
+        rows = light_metrics_table(parse_isd(spread_over_cores(isd_files(batch)))).persist()
         try:
             _quarantine(rows.where(~F.col("valid")).select("file_id", "file_path", "error"), quarantine, batch_id)
             merge_batch(spark, table, rows, ["file_id"], [F.col("file_path")], "measured_date",
