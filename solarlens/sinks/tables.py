@@ -104,6 +104,13 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise IOError(f"could not move {src} to {dst}")
 
 
+def move_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the folder ``src`` to ``dst``, creating ``dst``'s parent when needed."""
+    fs, jdst = _fs(spark, dst)
+    fs.mkdirs(jdst.getParent())
+    _rename(spark, src, dst)
+
+
 def swap_in(spark: SparkSession, staged: str, table: str) -> Optional[str]:
     """Make the complete folder ``staged`` the table at ``table``.
 

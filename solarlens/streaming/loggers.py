@@ -21,7 +21,7 @@ from solarlens.session import spread_over_cores
 from solarlens.sinks.tables import write_csv, write_parquet, write_sql
 from solarlens.sources import replies as R
 from solarlens.sources.spectra import isd_files, parse_isd
-from solarlens.streaming.merge import batch_folder, landed_stream, merge_batch, run_stream
+from solarlens.streaming.merge import append_batch, batch_folder, landed_stream, merge_batch, run_stream
 
 UVI_TABLE_SCHEMA = (
     "station_code string, slot_at timestamp_ntz, date string, time string, tuvi double, "
@@ -189,18 +189,20 @@ def log_pm_rows(spark: SparkSession, source: str, table: str, checkpoint: str,
 def ingest_spectra_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                           quarantine: Optional[str] = None, max_files_per_trigger: Optional[int] = None,
                           trigger: Optional[dict] = None) -> None:
-    """Landed spectrometer files to the light-metrics table, partitioned by measurement date.
+    """Landed spectrometer files to the light-metrics table, appended per micro-batch.
 
     Every ISD file gives one row keyed by ``file_id``; invalid files are also written,
     with their error, to ``quarantine``.  The same content landed under a new path is a
-    new file and a new row.
+    new file and a new row.  Each batch is appended idempotently by its batch id (see
+    :func:`append_batch`); the table is partitioned by ``batch_id`` and then
+    ``measured_date``, so date filters still prune.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = light_metrics_table(parse_isd(spread_over_cores(isd_files(batch)))).persist()
         try:
             _quarantine(rows.where(~F.col("valid")).select("file_id", "file_path", "error"), quarantine, batch_id)
-            merge_batch(spark, table, rows, ["file_id"], [F.col("file_path")], "measured_date",
-                        SPECTRA_TABLE_SCHEMA)
+            append_batch(spark, table, rows, ["file_id"], [F.col("file_path")], "measured_date",
+                         SPECTRA_TABLE_SCHEMA, batch_id)
         finally:
             rows.unpersist()
 

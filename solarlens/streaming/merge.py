@@ -15,13 +15,14 @@ than repeats.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlens.operators.latest import pick_per_key
-from solarlens.sinks.tables import path_exists, replace_partitions
+from solarlens.sinks.tables import move_folder, path_exists, replace_partitions
 
 
 def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: Optional[int] = None) -> DataFrame:
@@ -80,6 +81,48 @@ def merge_batch(
         best.unpersist()
 
 
+def append_batch(
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    partition_col: str,
+    schema: str,
+    batch_id: int,
+) -> None:
+    """Append one batch's new keys to ``table`` as the folder ``batch_id=<id>``.
+
+    For append-only inputs such as landed files, where a key arrives once and is never
+    revised.  Within the batch the least ``order`` wins per key; keys already stored by
+    an earlier batch in the same ``partition_col`` values are left out (an anti-join
+    that reads only the key columns of the touched partitions), so the cost of a batch
+    follows the batch, not the table.  The rows are written below a hidden staging
+    folder and moved into place, and a replayed batch moves its earlier attempt aside
+    into a hidden folder, so readers never see half a batch or a batch twice.
+    ``table`` is partitioned by ``batch_id`` and then ``partition_col``; read it with
+    ``schema`` and, if wanted, ``batch_id bigint``.
+    """
+    columns = [f.split(" ")[0] for f in schema.split(", ")]
+    payload = [c for c in columns if c not in keys]
+    best = pick_per_key(rows.select(*columns), keys, order, payload, largest=False).select(*columns)
+    root = table.rstrip("/")
+    if path_exists(spark, root):
+        stored = spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
+        touched = best.select(F.col(partition_col).alias("_touched")).distinct()
+        earlier = (stored.where(F.col("batch_id") != batch_id)
+                   .join(touched, stored[partition_col].eqNullSafe(touched["_touched"]), "left_semi")
+                   .select(*keys))
+        best = best.join(earlier, list(keys), "left_anti")
+    run = uuid.uuid4().hex[:12]
+    staged = f"{root}/_staging/batch_id={batch_id}-{run}"
+    best.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staged)
+    target = f"{root}/batch_id={batch_id}"
+    if path_exists(spark, target):
+        move_folder(spark, target, f"{root}/_replaced/batch_id={batch_id}-{run}")
+    move_folder(spark, staged, target)
+
+
 BatchFn = Callable[[DataFrame, int], None]
 
 

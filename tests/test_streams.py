@@ -83,3 +83,20 @@ def test_spectra_ingest_equals_batch(spark, data_dir, scratch_dir):
     invalid = {r.file_id for r in want.where(~F.col("valid")).collect()}
     assert -1 in invalid
     assert {r.file_id for r in spark.read.parquet(quarantine).collect()} == invalid
+
+
+def test_append_batch_replay_replaces_the_batch(spark, scratch_dir):
+    from solarlens.streaming.merge import append_batch
+
+    schema = "file_id bigint, path string, day date"
+    table = os.path.join(scratch_dir, "appended")
+    one = spark.createDataFrame(
+        [(1, "a", None), (2, "b", None), (2, "a", None), (3, "c", None)], "file_id bigint, path string, day string"
+    ).withColumn("day", F.to_date(F.when(F.col("file_id") == 3, F.lit(None)).otherwise(F.lit("2020-06-01"))))
+    append_batch(spark, table, one, ["file_id"], [F.col("path")], "day", schema, 0)
+    append_batch(spark, table, one, ["file_id"], [F.col("path")], "day", schema, 0)  # a replay of batch 0
+    two = spark.createDataFrame([(3, "z"), (4, "d")], "file_id bigint, path string").withColumn(
+        "day", F.when(F.col("file_id") == 3, F.lit(None)).otherwise(F.to_date(F.lit("2020-06-02"))))
+    append_batch(spark, table, two, ["file_id"], [F.col("path")], "day", schema, 1)
+    rows = sorted(tuple(r) for r in spark.read.schema(schema).parquet(table).select("file_id", "path").collect())
+    assert rows == [(1, "a"), (2, "a"), (3, "c"), (4, "d")]
