@@ -116,7 +116,9 @@ def append_batch(
         best = best.join(earlier, list(keys), "left_anti")
     run = uuid.uuid4().hex[:12]
     staged = f"{root}/_staging/batch_id={batch_id}-{run}"
-    best.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staged)
+    # Written straight from the per-key aggregate, with no shuffle by partition value: a
+    # batch of newly landed files covers few dates, so each task writes about one file.
+    best.write.partitionBy(partition_col).parquet(staged)
     target = f"{root}/batch_id={batch_id}"
     if path_exists(spark, target):
         move_folder(spark, target, f"{root}/_replaced/batch_id={batch_id}-{run}")
