@@ -72,46 +72,35 @@ def with_band_integrals(
         ),
     )
     staged = df.withColumn("_ws", weighted)
-    ws = F.col("_ws")
-    span = F.size(ws) - (1 if include_last else 2)
-    count = F.greatest(span, F.lit(0))
-    intervals = F.zip_with(
-        F.slice(ws, 1, count),
-        F.slice(ws, 2, count),
-        lambda a, b: F.struct(
-            a["wl"].alias("x"),
-            ((a["ird"] >= 0) & (b["ird"] >= 0)).alias("ok"),
-            (b["wl"] - a["wl"]).alias("d"),
-            a.alias("l"),
-            b.alias("r"),
-        ),
+    # The interval and band expressions below are written as one SQL text each: the
+    # same arithmetic as Column code, but sent to Catalyst in a single call instead of
+    # several hundred, which keeps planning time flat as bands are added.
+    keep = 1 if include_last else 2
+    intervals = (
+        f"zip_with(slice(_ws, 1, greatest(size(_ws) - {keep}, 0)), slice(_ws, 2, greatest(size(_ws) - {keep}, 0)), "
+        "(a, b) -> named_struct('x', a.wl, 'ok', a.ird >= 0 AND b.ird >= 0, 'd', b.wl - a.wl, 'l', a, 'r', b))"
     )
-    staged = staged.withColumn("_iv", intervals)
+    staged = staged.withColumn("_iv", F.expr(intervals))
 
-    def term(b: Band, iv: Column) -> Column:
+    def term(b: Band) -> str:
         if b.weighting == "none":
-            left = iv["l"]["ird"]
-            right = iv["r"]["ird"]
+            left, right = "iv.l.ird", "iv.r.ird"
         else:
             f = _weight_field(b.weighting)
-            left = iv["l"]["ird"] * iv["l"][f]
-            right = iv["r"]["ird"] * iv["r"][f]
-        area = iv["d"] * left if b.rule == "rect" else iv["d"] * (left + right) / 2.0
-        counted = iv["ok"] & (iv["x"] >= F.lit(float(b.lo))) & (iv["x"] < F.lit(float(b.hi)))
-        return F.when(counted, area).otherwise(F.lit(0.0))
+            left, right = f"(iv.l.ird * iv.l.{f})", f"(iv.r.ird * iv.r.{f})"
+        area = f"iv.d * {left}" if b.rule == "rect" else f"iv.d * ({left} + {right}) / 2.0D"
+        inside = f"iv.ok AND iv.x >= {float(b.lo)!r}D AND iv.x < {float(b.hi)!r}D"
+        return f"CASE WHEN {inside} THEN {area} ELSE 0.0D END"
 
     names = [f"_b{i}" for i in range(len(bands))]
-    zero = F.struct(*[F.lit(0.0).alias(n) for n in names])
-    sums = F.aggregate(
-        F.col("_iv"),
-        zero,
-        lambda acc, iv: F.struct(*[(acc[n] + term(b, iv)).alias(n) for n, b in zip(names, bands)]),
-    )
+    zero = "named_struct(" + ", ".join(f"'{n}', 0.0D" for n in names) + ")"
+    step = "named_struct(" + ", ".join(f"'{n}', acc.{n} + {term(b)}" for n, b in zip(names, bands)) + ")"
+    sums = F.expr(f"aggregate(_iv, {zero}, (acc, iv) -> {step})")
     staged = staged.withColumn("_sums", F.when(F.size(spec) > 0, sums))
     out = staged.select(
-        "*", *[F.col("_sums")[n].alias(b.name) for n, b in zip(names, bands)]
+        *[F.col(f"`{c}`") for c in df.columns], *[F.col("_sums")[n].alias(b.name) for n, b in zip(names, bands)]
     )
-    return keep_filters_above(out.drop("_ws", "_iv", "_sums"))
+    return keep_filters_above(out)
 
 
 # Bands behind the 15 light metrics: the visible total and its four parts, then UV.
@@ -152,7 +141,7 @@ def with_light_metrics(df: DataFrame, spectrum: str = "spectrum") -> DataFrame:
     with_sums = with_band_integrals(df, METRIC_BANDS, spectrum=spectrum)
     vis = F.col("_vis")
     euv = F.col("euv")
-    metrics = {
+    derived = {
         "swr": _share(F.col("_swr"), vis),
         "mwr": _share(F.col("_mwr"), vis),
         "lwr": _share(F.col("_lwr"), vis),
@@ -161,9 +150,8 @@ def with_light_metrics(df: DataFrame, spectrum: str = "spectrum") -> DataFrame:
         "euva_ratio": _share(F.col("euva"), euv),
         "euvb_ratio": _share(F.col("euvb"), euv),
     }
-    out = with_sums.withColumns(metrics).drop("_vis", "_swr", "_mwr", "_lwr", "_narr")
-    others = [c for c in out.columns if c not in METRICS]
-    return out.select(*others, *METRICS)
+    others = [F.col(f"`{c}`") for c in df.columns if c not in METRICS]
+    return with_sums.select(*others, *[derived[m].alias(m) if m in derived else F.col(m) for m in METRICS])
 
 
 TABLE_ENTRY_COLUMNS = [
