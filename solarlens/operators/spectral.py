@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarlens.functions.weights import WEIGHTINGS, weight
-from solarlens.session import keep_filters_above
 
 RULES = ("rect", "trapezoid")
 
@@ -100,7 +99,7 @@ def with_band_integrals(
     out = staged.select(
         *[F.col(f"`{c}`") for c in df.columns], *[F.col("_sums")[n].alias(b.name) for n, b in zip(names, bands)]
     )
-    return keep_filters_above(out)
+    return out
 
 
 # Bands behind the 15 light metrics: the visible total and its four parts, then UV.

@@ -14,7 +14,7 @@ from solarlens.functions.weights import erythemal
 from solarlens.operators import entries as E
 from solarlens.operators.latest import pick_per_key
 from solarlens.plans.spectra import isd_entries, landed_spectra, spectra_to_light_metrics, valid_entries_with_metrics
-from solarlens.session import run_dir
+from solarlens.session import keep_filters_above, run_dir
 from solarlens.sinks import cells as C
 from solarlens.sinks.tables import write_csv, write_json_lines
 from solarlens.sources.text import path_segment_after
@@ -106,7 +106,7 @@ def time_keys(entries: DataFrame) -> DataFrame:
     d = F.date_format(ts, "yyyy-MM-dd")
     t = F.date_format(ts, "HH:mm")
     dtsec = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    keyed = entries.where(ts.isNotNull()).select(
+    keyed = keep_filters_above(entries.select("file_id", "measured_at")).where(ts.isNotNull()).select(
         "file_id",
         T.minute_text(ts).alias("dt"),
         d.alias("d"),
@@ -145,7 +145,8 @@ def erythemal_matrix(entries: DataFrame) -> DataFrame:
 
     When several entries share a time, the one with the greatest path is kept.
     """
-    timed = entries.where(F.col("measured_at").isNotNull())
+    timed = keep_filters_above(entries.select("measured_at", "file_path", "spectrum")).where(
+        F.col("measured_at").isNotNull())
     kept = pick_per_key(timed, ["measured_at"], [F.col("file_path")], ["spectrum"])
     samples = kept.select("measured_at", F.inline("spectrum"))
     return samples.select("measured_at", "wl", (F.col("ird") * erythemal(F.col("wl"))).alias("value"))
@@ -168,7 +169,9 @@ def metrics_with_site(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_doses(metrics: DataFrame) -> DataFrame:
     """Per site and day: minutes measured and UV doses (power held a minute, summed)."""
-    timed = metrics.where(F.col("measured_at").isNotNull()).withColumn("minute", T.minute_floor(F.col("measured_at")))
+    needed = metrics.select("site", "measured_at", "file_path", "tuv", "euv", "duv", "uvi")
+    timed = keep_filters_above(needed).where(F.col("measured_at").isNotNull()).withColumn(
+        "minute", T.minute_floor(F.col("measured_at")))
     last = pick_per_key(
         timed, ["site", "minute"], [F.col("measured_at"), F.col("file_path")], ["tuv", "euv", "duv", "uvi"]
     )

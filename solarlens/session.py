@@ -60,7 +60,9 @@ def keep_filters_above(df: DataFrame) -> DataFrame:
     whole-file parse or a pass over a spectrum, that would evaluate the parse again
     inside the filter, and possibly before a repartition, on fewer tasks.  Passing the
     row through ``inline`` of a one-element array makes the columns generator outputs,
-    which filters cannot be pushed below; the cost is one struct per row.
+    which filters cannot be pushed below; the cost is one struct per row.  Every column
+    passed in is kept below this point, so select the columns a job needs first and
+    place the fence right before its filter.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     return df.select(F.inline(F.array(row)))

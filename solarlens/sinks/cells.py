@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from solarlens.functions.weights import wavelength_key
 from solarlens.operators.spectral import METRICS
+from solarlens.session import keep_filters_above
 from solarlens.sinks.tables import path_exists, replace_partitions
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "date"]
@@ -55,7 +56,7 @@ def entry_cells(entries: DataFrame) -> DataFrame:
     cells = F.concat(
         section("measurement_conditions"), section("results"), section("general_information"), spectrum, uv
     )
-    timed = entries.where(F.col("measured_at").isNotNull())
+    timed = keep_filters_above(entries).where(F.col("measured_at").isNotNull())
     return timed.select(
         row_key(F.col("measured_at")).alias("row_key"),
         F.col("measured_at").alias("version_at"),

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarlens.session import keep_filters_above
 from solarlens.sources.text import _BLANKS, decode_utf8, last_path_segment, trimmed_lines
 
 # ISD section header lines and the entry fields they fill.
@@ -245,7 +244,7 @@ def parse_isd(files: DataFrame) -> DataFrame:
         _plain_spectrum(F.col("_spectrum")).alias("spectrum"),
         F.transform(F.col("_spectrum"), lambda x: x["txt"]).alias("ird_text"),
     )
-    return keep_filters_above(entries)
+    return entries
 
 
 def parse_jaz(files: DataFrame) -> DataFrame:
