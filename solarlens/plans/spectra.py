@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from solarlens.functions.weights import actinic_uv, erythemal, vitamin_d, vitamin_d_stepped
 from solarlens.operators.spectral import Band, band_irradiance, light_metrics_table, weighted_spectrum, with_light_metrics
-from solarlens.session import read_table, spread_over_cores
+from solarlens.session import keep_filters_above, read_table, spread_over_cores
 from solarlens.sources.spectra import ENTRY_FIELDS, isd_files, jaz_files, parse_isd, parse_jaz
 
 
@@ -71,8 +71,11 @@ def band_irradiance_report(spark: SparkSession, root: str) -> DataFrame:
 
 def measured_wavelengths(spark: SparkSession, root: str) -> DataFrame:
     """Distinct wavelengths of all valid ISD and Jaz spectra."""
-    isd = valid_entries(spark, root).select(F.explode("spectrum").alias("s"))
-    jaz = jaz_spectra_ingest(spark, root).where("valid").select(F.explode("spectrum").alias("s"))
+    # Fenced so that neither ``valid`` nor the non-empty test Spark infers for ``explode``
+    # is pushed below the parse, which would evaluate the parse a second time.
+    isd = keep_filters_above(valid_entries(spark, root).select("spectrum")).select(F.explode("spectrum").alias("s"))
+    jaz = keep_filters_above(jaz_spectra_ingest(spark, root).select("valid", "spectrum")).where("valid").select(
+        F.explode("spectrum").alias("s"))
     return isd.unionByName(jaz).select(F.col("s.wl").alias("wl")).where(F.col("wl").isNotNull()).distinct()
 
 
