@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solarlens.session import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: columns ``node`` and ``root``.
@@ -14,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     hangs on its root alone.  Only the smallest neighbour of a node is aggregated, never its
     list of neighbours, so a hub of any degree is summed up before the shuffle.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().transform(stored)
     state = None
     while True:
         both = links.union(links.select("b", "a"))
@@ -22,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x")).select("x.*")
-        links = small.where("a != b").distinct().checkpoint()
+        links = small.where("a != b").distinct().transform(stored)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from solarlens.session import stored
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 #: About so many labelled texts of each language are read for training.
@@ -120,7 +122,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, TRAINING_TEXTS / n))])
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     words = drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    counts = words.groupBy("lang", "word").count().where(F.col("count") >= LEAST_COUNT).checkpoint()
+    counts = words.groupBy("lang", "word").count().where(F.col("count") >= LEAST_COUNT).transform(stored)
     found = []
     for lang in sorted(sizes):
         top = counts.where(F.col("lang") == lang).orderBy(F.desc("count"), "word").limit(TRAINING_WORDS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarlens.session import stored
+
 MOST_EPOCHS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 #: Each source's random order is cut into so many stretches, so that no task sorts a whole source.
@@ -51,14 +53,14 @@ def plan_mix(rows: DataFrame, seed: int = 0) -> DataFrame:
     """
     ticket = F.xxhash64(F.lit(seed), F.col("doc_id"))
     rows = rows.withColumn("ticket", ticket).withColumn("stretch", F.shiftrightunsigned("ticket", 64 - STRETCH_BITS))
-    stretches = rows.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size")).checkpoint()
+    stretches = rows.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size")).transform(stored)
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     sources = stretches.groupBy("source").agg(F.sum("stretch_size").alias("source_size")).withColumn("weight", turn % 3 + 1)
     before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     begun = stretches.select("source", "stretch", F.coalesce(F.sum("stretch_size").over(before), F.lit(0)).alias("begin"))
     s, b = fill_targets(sources).alias("s"), begun.alias("b")
     plan = b.join(s, F.col("s.source").eqNullSafe(F.col("b.source"))).select(
-        F.col("b.source").alias("of_source"), F.col("b.stretch").alias("of_stretch"), "begin", "source_size", "target").checkpoint()
+        F.col("b.source").alias("of_source"), F.col("b.stretch").alias("of_stretch"), "begin", "source_size", "target").transform(stored)
     within = Window.partitionBy("source", "stretch").orderBy(F.shiftleft("ticket", STRETCH_BITS), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     middle = F.col("begin") + F.col("until") - F.col("size") / 2
@@ -77,7 +79,7 @@ def measure_mix(docs: DataFrame) -> DataFrame:
     A null or empty text has size 0.  Rows with a null source form a source of their own; null
     and repeated doc_ids are mixed like others.
     """
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).checkpoint()
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).transform(stored)
     return plan_mix(sized).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

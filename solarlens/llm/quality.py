@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from solarlens.llm.text_arrays import SPACE, chunks, words
+from solarlens.session import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -196,7 +197,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null or empty text has no words and fails.  Rows with the same doc_id are judged each by
     its own text.  Other columns are ignored.
     """
-    counted = docs.select("doc_id", text_counts("text").alias("counts")).checkpoint()
+    counted = docs.select("doc_id", text_counts("text").alias("counts")).transform(stored)
     counts = F.col("counts")
     verdict = accepted(counts, fit_cutoffs(counted, labels))
     return counted.select("doc_id", "counts.*", base_failed(counts).alias("base_failed"), verdict.alias("kept"))
@@ -204,5 +205,5 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns as they are."""
-    counted = docs.select("doc_id", text_counts("text").alias("counts")).checkpoint()
+    counted = docs.select("doc_id", text_counts("text").alias("counts")).transform(stored)
     return docs.where(accepted(text_counts(docs["text"]), fit_cutoffs(counted, labels)))

@@ -13,6 +13,7 @@ A reader loads the last two frames and unpacks only the documents it is asked fo
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from solarlens.llm.bpe import send_file
 from solarlens.llm.text_pieces import PieceEncoder
+from solarlens.session import stored
 
 DOC_IDS_MAGIC, SEEK_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -83,8 +85,13 @@ class TokenFileReader:
         return ids
 
 
+def file_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+
 def open_file(path: str) -> TokenFileReader:
-    store, inner = fs.FileSystem.from_uri(path)
+    store, inner = file_store(path)
     return TokenFileReader(store.open_input_file(inner), store.get_file_info(inner).size)
 
 
@@ -121,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        store, inner = fs.FileSystem.from_uri(folder)
+        store, inner = file_store(folder)
         store.create_dir(inner, recursive=True)
         file, writer, n_ids = f"part-{part:06d}-{uuid.uuid4().hex}.tokens.zst", None, 0
         packed = library_encoder(name).packed
@@ -137,7 +144,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    return rows.mapInArrow(write, "part long, path string, n_docs long, n_ids long").checkpoint()
+    return rows.mapInArrow(write, "part long, path string, n_docs long, n_ids long").transform(stored)
 
 
 def summarize_token_files(files: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from solarlens.session import stored
 from pyspark.sql.types import DoubleType
 
 LEXICON = (
@@ -145,7 +147,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     n = {x: max(sizes.get(x, 0), 1) for x in (0, 1)}
     share = F.when(F.col("toxic") == 1, TRAINING_TEXTS / n[1]).otherwise(TRAINING_TEXTS / n[0])
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    texts = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").checkpoint()
+    texts = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").transform(stored)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarlens.llm.components import connected_components
+from solarlens.session import stored
 
 MIN_COSINE = 0.95
 #: Vectors for each centroid, and the most centroids; they are as many vectors of the table.
@@ -124,7 +125,7 @@ def _shards(nodes: DataFrame) -> DataFrame:
         score = unit_rows(np.stack(vectors.to_numpy()).astype(float)) @ centroids.T
         return pd.Series(list(np.argsort(-score, axis=1, kind="stable")[:, :OVERLAP]))
 
-    placed = nodes.withColumn("shards", F.pandas_udf(nearest, "array<long>")("vector")).withColumn("shard", F.explode("shards")).checkpoint()
+    placed = nodes.withColumn("shards", F.pandas_udf(nearest, "array<long>")("vector")).withColumn("shard", F.explode("shards")).transform(stored)
     sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     paired = placed.join(sizes, "shard").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -143,8 +144,8 @@ def link_vectors(table: DataFrame) -> DataFrame:
     sound = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("vector", F.when(sound, F.col("vector")))
     nodes = rows.where("vector is not null").groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
-    nodes = nodes.withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    dealt = _shards(nodes.select("node", "vector", "copies")).checkpoint()
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id()).transform(stored)
+    dealt = _shards(nodes.select("node", "vector", "copies")).transform(stored)
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["node"].to_numpy()
@@ -175,10 +176,10 @@ def link_vectors(table: DataFrame) -> DataFrame:
         found = linked.any(axis=1)
         return pd.DataFrame({"node": ids[found], "links": links[found], "root": ids[roots[found]]})
 
-    found = dealt.join(united, "node").groupBy(*together).applyInPandas(search, "node long, links long, root long").checkpoint()
+    found = dealt.join(united, "node").groupBy(*together).applyInPandas(search, "node long, links long, root long").transform(stored)
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = nodes.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    known = nodes.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).transform(stored)
     least = known.groupBy("root").agg(F.min("least").alias("component_id"))
     linked = known.join(least, "root").select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     out = rows.join(linked, "vector", "left")
