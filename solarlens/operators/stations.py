@@ -1,9 +1,8 @@
 """Station enrichment and selection: geocoding, forecast grid cells, selectors.
 
 Lookups that the original tools made one station at a time are expressed as joins.
-Dimensions (the grid tree, calendars) are broadcast only after their row count is
-checked; larger ones go through a regular shuffle join, and adaptive execution may
-still switch that to a broadcast at runtime once it has measured the sides.
+No side is broadcast by a hint: adaptive execution does so where it has measured a side
+as small.
 """
 
 from __future__ import annotations
@@ -16,12 +15,6 @@ from solarlens.sources.replies import geocode_coordinates
 
 # Grid cell used when an address cannot be walked down the province/district/town tree.
 FALLBACK_CELL = (63, 111)
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def geocode_stations(stations: DataFrame, replies: DataFrame) -> DataFrame:
@@ -59,7 +52,6 @@ def forecast_cells(stations: DataFrame, nodes: DataFrame) -> DataFrame:
         [F.col("node_code")],
         ["node_code", "nx", "ny"],
     )
-    named = bounded_broadcast(named)
     lvl = [named.where(F.col("level") == i).select(
         F.col("parent_code").alias(f"p{i}"), F.col("name").alias(f"n{i}"),
         F.col("node_code").alias(f"c{i}"), F.col("nx").alias(f"x{i}"), F.col("ny").alias(f"y{i}"),

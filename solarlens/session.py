@@ -37,6 +37,12 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/solarlens/{label}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed now and written to the shared folder, so that no lost executor undoes them."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Spread a DataFrame of few partitions over every core of the cluster.
 

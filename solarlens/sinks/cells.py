@@ -7,7 +7,7 @@ the entry that wrote it (``version_at``, ``version_path``), so the newest entry
 minute replaces the whole row no matter in which order batches arrive.
 
 Rewrites touch only the date partitions a batch affects: merged rows are written to
-a staging folder and then swapped in with a dynamic partition overwrite.
+a staging folder, whose partitions are then moved into the store.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from solarlens.functions.weights import wavelength_key
 from solarlens.operators.spectral import METRICS
-from solarlens.session import keep_filters_above
-from solarlens.sinks.tables import path_exists, replace_partitions
+from solarlens.session import keep_filters_above, stored
+from solarlens.sinks.tables import finish_replacements, path_exists, replace_partitions
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "date"]
 STORE_SCHEMA = (
@@ -33,8 +33,11 @@ def row_key(measured_at) -> F.Column:
     return F.date_format(measured_at, "yyyy-MM-dd HHmm")
 
 
-def entry_cells(entries: DataFrame) -> DataFrame:
-    """Valid entries with metrics to versioned cells; entries without a time are skipped."""
+def newest_entries(entries: DataFrame) -> DataFrame:
+    """Valid entries with metrics to one row for each minute, its newest entry with an array of cells.
+
+    Entries without a time are skipped.  The newest is the last by time, then path.
+    """
     def section(name: str) -> F.Column:
         return F.transform(
             F.map_entries(F.col(name)),
@@ -57,62 +60,60 @@ def entry_cells(entries: DataFrame) -> DataFrame:
         section("measurement_conditions"), section("results"), section("general_information"), spectrum, uv
     )
     timed = keep_filters_above(entries).where(F.col("measured_at").isNotNull())
-    return timed.select(
+    minutes = timed.select(
         row_key(F.col("measured_at")).alias("row_key"),
         F.col("measured_at").alias("version_at"),
         F.col("file_path").alias("version_path"),
         F.to_date("measured_at").alias("date"),
-        F.inline(cells),
-    ).select("row_key", "family", "qualifier", "value", "version_at", "version_path", "date")
-
-
-def newest_rows(cells: DataFrame) -> DataFrame:
-    """Only the cells of each row key's newest version (by time, then path)."""
-    version = F.struct("version_at", "version_path")
-    w = Window.partitionBy("row_key")
-    return cells.withColumn("_v", version).withColumn("_top", F.max("_v").over(w)).where(
-        F.col("_v") == F.col("_top")
-    ).drop("_v", "_top")
+        cells.alias("cells"),
+    )
+    latest = Window.partitionBy("row_key").orderBy(F.desc("version_at"), F.desc("version_path"))
+    return minutes.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n")
 
 
 def _read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 
-def _replace_dates(spark: SparkSession, store: str, rows: DataFrame, dates: DataFrame) -> None:
-    """Make the given date partitions of ``store`` hold exactly ``rows`` (staged, then swapped in)."""
-    replace_partitions(spark, store, rows, "date", STORE_SCHEMA, listed=dates)
-
-
 def upsert_entries(spark: SparkSession, store: str, entries: DataFrame) -> None:
     """Upsert entries into the cell store, creating it when absent.
 
-    Only dates touched by the batch are read and rewritten.  Rerunning the same batch,
-    or splitting the input into batches in any order, yields the same store.
+    Entries are chosen before they are taken apart into cells: an incoming entry replaces the
+    whole row of its minute unless the stored one is newer.  Only dates touched by the batch are
+    read and rewritten.  Rerunning the same batch, or splitting the input into batches in any
+    order, yields the same store.
     """
-    new = newest_rows(entry_cells(entries))
+    finish_replacements(spark, store)
+    new = stored(newest_entries(entries))
+    columns = ["row_key", "family", "qualifier", "value", "version_at", "version_path", "date"]
+
+    def as_cells(rows: DataFrame) -> DataFrame:
+        return rows.select("row_key", "version_at", "version_path", "date", F.inline("cells")).select(*columns)
+
     if not path_exists(spark, store):
-        new.write.mode("errorifexists").partitionBy("date").parquet(store)
+        replace_partitions(spark, store, as_cells(new), "date")
         return
-    touched = new.select("date").distinct()
-    existing = _read_store(spark, store).join(touched, "date", "left_semi")
-    merged = newest_rows(existing.unionByName(new))
-    _replace_dates(spark, store, merged, touched)
+    existing = _read_store(spark, store).join(new.select("date").distinct(), "date", "left_semi")
+    versions = existing.groupBy("row_key").agg(F.max(F.struct("version_at", "version_path")).alias("_stored"))
+    winners = new.join(versions, "row_key", "left").where(
+        F.col("_stored").isNull() | (F.struct("version_at", "version_path") >= F.col("_stored"))).drop("_stored")
+    untouched = existing.join(winners.select("row_key"), "row_key", "left_anti").select(*columns)
+    replace_partitions(spark, store, untouched.unionByName(as_cells(winners)), "date")
 
 
 def purge_oversized(spark: SparkSession, store: str, dates: DataFrame, limit: int = OVERSIZED_SP_IRD) -> None:
     """On the listed dates, drop the ``sp_ird`` cells of rows holding more than ``limit`` of them.
 
-    Other families stay; other dates are not read or written.  Running it twice equals
-    running it once.
+    Other families stay; other dates are not read or written, and a date left without cells is
+    removed.  Running it twice equals running it once.
     """
+    finish_replacements(spark, store)
     listed = dates.select(F.col("date").cast("date").alias("date")).distinct()
     cells = _read_store(spark, store).join(listed, "date", "left_semi")
-    w = Window.partitionBy("row_key")
-    sized = cells.withColumn("_n", F.count_if(F.col("family") == "sp_ird").over(w))
-    kept = sized.where(~((F.col("_n") > limit) & (F.col("family") == "sp_ird"))).drop("_n")
-    present = cells.select("date").distinct()
-    _replace_dates(spark, store, kept, present)
+    spectrum = cells.where(F.col("family") == "sp_ird")
+    oversized = spectrum.groupBy("row_key").count().where(F.col("count") > limit).select("row_key", F.lit("sp_ird").alias("family"))
+    kept = cells.join(oversized, ["row_key", "family"], "left_anti")
+    replace_partitions(spark, store, kept, "date", listed=stored(cells.select("date").distinct()))
 
 
 def read_cells(spark: SparkSession, store: str) -> DataFrame:
@@ -122,8 +123,9 @@ def read_cells(spark: SparkSession, store: str) -> DataFrame:
 
 def spectrum_of_minutes(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
     """Stored spectra of the listed minute keys: ``row_key, wl, ird``; absent keys give nothing."""
-    wanted = keys.select("row_key").distinct()
-    cells = _read_store(spark, store).where(F.col("family") == "sp_ird").join(wanted, "row_key", "left_semi")
+    # The date is part of the key; joining on it too lets Spark skip the other dates' partitions.
+    wanted = keys.select("row_key", F.to_date(F.substring("row_key", 1, 10)).alias("date")).distinct()
+    cells = _read_store(spark, store).where(F.col("family") == "sp_ird").join(wanted, ["row_key", "date"], "left_semi")
     return cells.select(
         "row_key",
         F.translate("qualifier", "_", ".").try_cast("double").alias("wl"),

@@ -12,6 +12,7 @@ import uuid
 from typing import Callable, Iterable, Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SQL_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
@@ -111,38 +112,41 @@ def move_folder(spark: SparkSession, src: str, dst: str) -> None:
     _rename(spark, src, dst)
 
 
-def swap_in(spark: SparkSession, staged: str, table: str) -> Optional[str]:
-    """Make the complete folder ``staged`` the table at ``table``.
+def latest_version(spark: SparkSession, table: str) -> Optional[str]:
+    """Folder of the newest complete version of a versioned table; None when it has none."""
+    if not path_exists(spark, table):
+        return None
+    fs, jpath = _fs(spark, table)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    versions = sorted(name for name in names if name.startswith("version-"))
+    return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
+
 
-    The previous table, if any, is kept beside it as ``<table>.replaced-<id>`` and its
-    location returned, so nothing is lost if a later step fails; removing it is left to
-    the table's owner.
+def publish_version(spark: SparkSession, table: str, rows: DataFrame) -> str:
+    """Write ``rows`` as the next version of a versioned table and return its folder.
+
+    The version is written to a staging folder and appears by one rename.  A job stopped at any
+    point leaves the previous version as the newest, so the table can always be read.
+    ``rows`` may read the previous version.
     """
-    previous = None
-    if path_exists(spark, table):
-        previous = f"{table.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
-        _rename(spark, table, previous)
-    _rename(spark, staged, table)
-    return previous
-
-
-def compact_table(spark: SparkSession, table: str, sort_by: Sequence[str] = ("station", "datehour"),
-                  partitions: Optional[int] = None) -> Optional[str]:
-    """Compact a Parquet table: drop exact repeat rows and sort, then swap it in.
-
-    The compacted rows are range-partitioned on ``sort_by`` and sorted within each
-    partition, so the files are in key order without one task sorting the whole
-    table.  They are written to a staging folder next to the table, and the table is
-    replaced only after that write has completed; until then readers see the old
-    table.  Running it again yields the same rows.  Returns the location where the
-    previous version was kept.
+    newest = latest_version(spark, table)
+    number = int(newest.rsplit("-", 1)[1]) + 1 if newest else 1
+    staged = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(staged)
+    published = f"{table.rstrip('/')}/version-{number:08d}"
+    _rename(spark, staged, published)
+    return published
+
+
+def compact_table(spark: SparkSession, current: DataFrame, table: str,
+                  sort_by: Sequence[str] = ("station", "datehour")) -> DataFrame:
+    """Publish ``current`` without exact repeat rows, in the order of ``sort_by``, as the next version of ``table``.
+
+    The rows are range-partitioned and sorted within each partition, so no task sorts the
+    whole table.  Compacting the result again yields the same rows.
     """
-    current = spark.read.parquet(table)
-    n = partitions or max(1, current.rdd.getNumPartitions())
-    out = current.distinct().repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
-    staged = f"{table.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    out.write.mode("errorifexists").parquet(staged)
-    return swap_in(spark, staged, table)
+    rows = current.distinct().repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    return spark.read.parquet(publish_version(spark, table, rows))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -151,36 +155,58 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def finish_replacements(spark: SparkSession, table: str) -> None:
+    """Finish partition replacements of ``table`` that an earlier job completed writing but not moving.
+
+    Every partition folder that still waits is moved into the table, after the one it replaces
+    has been moved to the hidden folder ``_replaced``.  An empty folder stands for a partition
+    that goes away.  Each step can be repeated, so a stop between any two loses nothing.
+    """
+    fs, jtable = _fs(spark, table)
+    if not fs.exists(jtable.getParent()):
+        return
+    prefix = f"{jtable.getName()}.pending-"
+    for waiting in fs.listStatus(jtable.getParent()):
+        name = waiting.getPath().getName()
+        if not name.startswith(prefix):
+            continue
+        for part in fs.listStatus(waiting.getPath()):
+            if not part.isDirectory():
+                continue
+            source, value = part.getPath().toString(), part.getPath().getName()
+            target = f"{table.rstrip('/')}/{value}"
+            if path_exists(spark, target):
+                move_folder(spark, target, f"{table.rstrip('/')}/_replaced/{name[len(prefix):]}-{uuid.uuid4().hex[:6]}/{value}")
+            if len(fs.listStatus(part.getPath())):
+                move_folder(spark, source, target)
+            else:
+                fs.delete(part.getPath(), False)
+        fs.delete(waiting.getPath(), True)
+
+
 def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str,
-                       schema: str, listed: Optional[DataFrame] = None) -> None:
+                       listed: Optional[DataFrame] = None) -> None:
     """Make the partitions ``rows`` covers (and any ``listed`` values) hold exactly ``rows``.
 
-    ``rows`` may read ``table`` itself: it is written to a staging folder first, and the
-    staged copy then replaces the covered partitions with a dynamic partition
-    overwrite, leaving all other partitions untouched.  A listed partition left
-    without rows is overwritten with an empty file set.  The table is created when
-    absent.
+    ``rows`` may read ``table`` itself: it is written to a staging folder once, and its partition
+    folders are then moved into the table, leaving all others untouched.  A listed partition
+    left without rows is removed.  The table is created when absent.  After a stop midway,
+    ``finish_replacements`` completes the move; every writer calls it first.
     """
-    # One shuffle by partition value, so each partition is written by few tasks instead
-    # of a file from every task.  ``rebalance`` lets adaptive execution split a partition
-    # value holding a large share of the rows over several tasks and merge small ones.
-    rows = rows.hint("rebalance", partition_col)
-    if not path_exists(spark, table):
-        if not rows.isEmpty():
-            rows.write.mode("errorifexists").partitionBy(partition_col).parquet(table)
-        return
-    staged = f"{table.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
-    fresh = spark.read.schema(schema).parquet(staged)
-    emptied = []
+    root, run = table.rstrip("/"), uuid.uuid4().hex[:12]
+    staged = f"{root}.staging-{run}"
+    # Few tasks write each partition value; adaptive execution splits a large value.
+    rows.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
     if listed is not None:
-        # Found before the table changes, since ``listed`` may read it.
-        emptied = [v for (v,) in listed.select(partition_col).distinct()
-                   .join(fresh.select(partition_col).distinct(), partition_col, "left_anti").toLocalIterator()]
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table))
-    for value in emptied:
-        text = value.isoformat() if hasattr(value, "isoformat") else str(value)
-        part = f"{table.rstrip('/')}/{partition_col}={text}"
-        spark.createDataFrame([], schema).drop(partition_col).write.mode("overwrite").parquet(part)
-    remove_own_folder(spark, staged)
+        fs, _ = _fs(spark, staged)
+        for (value,) in listed.select(F.col(partition_col).cast("string")).distinct().toLocalIterator():
+            fs.mkdirs(_fs(spark, f"{staged}/{partition_col}={value}")[1])
+    if not path_exists(spark, root) and listed is None:
+        fs, jstaged = _fs(spark, staged)
+        if any(part.isDirectory() for part in fs.listStatus(jstaged)):
+            _rename(spark, staged, root)
+        else:
+            remove_own_folder(spark, staged)
+        return
+    _rename(spark, staged, f"{root}.pending-{run}")
+    finish_replacements(spark, root)

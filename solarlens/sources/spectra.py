@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solarlens.functions.values import to_double
 from solarlens.sources.text import _BLANKS, decode_utf8, last_path_segment, trimmed_lines
 
 # ISD section header lines and the entry fields they fill.
@@ -127,14 +128,14 @@ def _numeric_pairs(lines: Column, sep_regex: str) -> Column:
     good = F.filter(
         parts,
         lambda p: (F.size(p) == 2)
-        & F.get(p, 0).try_cast("double").isNotNull()
-        & F.get(p, 1).try_cast("double").isNotNull(),
+        & to_double(F.get(p, 0)).isNotNull()
+        & to_double(F.get(p, 1)).isNotNull(),
     )
     return F.transform(
         good,
         lambda p: F.struct(
-            F.get(p, 0).try_cast("double").alias("wl"),
-            F.get(p, 1).try_cast("double").alias("ird"),
+            to_double(F.get(p, 0)).alias("wl"),
+            to_double(F.get(p, 1)).alias("ird"),
             F.get(p, 1).alias("txt"),
         ),
     )
@@ -175,9 +176,8 @@ def _plain_spectrum(samples: Column) -> Column:
 
 
 def _first_line_is(content: Column, marker: str) -> Column:
-    """Whether the first trimmed line of a file is ``marker``, reading only its first bytes."""
-    head = decode_utf8(F.substring(content, 1, 4096))
-    first = F.btrim(F.substring_index(head, "\n", 1), F.lit(_BLANKS))
+    """Whether the first trimmed line of a file is ``marker``."""
+    first = F.btrim(F.substring_index(decode_utf8(content), "\n", 1), F.lit(_BLANKS))
     return F.coalesce(first == F.lit(marker), F.lit(False))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlens.operators.latest import pick_per_key
-from solarlens.sinks.tables import move_folder, path_exists, replace_partitions
+from solarlens.sinks.tables import finish_replacements, move_folder, path_exists, replace_partitions
 
 
 def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: Optional[int] = None) -> DataFrame:
@@ -64,6 +64,7 @@ def merge_batch(
     payload = [c for c in columns if c not in keys]
     best = pick_per_key(rows.select(*columns), keys, order, payload, largest=not keep_first).select(*columns)
     best = best.persist()
+    finish_replacements(spark, table)
     try:
         if path_exists(spark, table):
             touched = best.select(partition_col).distinct()
@@ -72,11 +73,11 @@ def merge_batch(
                 on_new(best.join(existing.select(*keys), list(keys), "left_anti"))
             merged = pick_per_key(existing.unionByName(best), keys, order, payload,
                                   largest=not keep_first).select(*columns)
-            replace_partitions(spark, table, merged, partition_col, schema)
+            replace_partitions(spark, table, merged, partition_col)
         else:
             if on_new is not None:
                 on_new(best)
-            replace_partitions(spark, table, best, partition_col, schema)
+            replace_partitions(spark, table, best, partition_col)
     finally:
         best.unpersist()
 
