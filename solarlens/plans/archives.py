@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from solarlens.functions import timekeys as T
 from solarlens.operators.latest import pick_per_key
 from solarlens.plans.pm_log import pm_hourly_latest
-from solarlens.session import read_table
-from solarlens.sinks.tables import write_parquet
+from solarlens.session import read_table, run_dir
+from solarlens.sinks.tables import rewrite_table, write_parquet
 from solarlens.sources import archives as A
 
 POLLUTANTS = ["so2", "co", "o3", "no2", "pm10", "pm25"]
@@ -26,7 +26,8 @@ def archive_file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def asos_archive_load(spark: SparkSession, root: str) -> DataFrame:
     """The surface-weather CSV archive as one typed minute table."""
-    return A.asos_rows(A.asos_lines(archive_files(spark, root)))
+    base = run_dir(spark, "asos_archive_load")
+    return load_asos_archive(archive_files(spark, root), f"{base}/table", f"{base}/quarantine")
 
 
 def load_asos_archive(files: DataFrame, table: str, quarantine: str) -> DataFrame:
@@ -34,26 +35,25 @@ def load_asos_archive(files: DataFrame, table: str, quarantine: str) -> DataFram
     lines = A.asos_lines(files).persist()
     try:
         write_parquet(A.asos_malformed(lines), quarantine, mode="overwrite")
-        write_parquet(A.asos_rows(lines), table, mode="overwrite")
+        return rewrite_table(A.asos_rows(lines), table)
     finally:
         lines.unpersist()
-    return files.sparkSession.read.parquet(table)
 
 
 def airq_workbook_load(spark: SparkSession, root: str) -> DataFrame:
     """Finalised air-quality workbooks as one hourly table."""
-    return A.workbook_table(A.workbook_records(archive_files(spark, root)))
+    return load_workbooks(archive_files(spark, root), f"{run_dir(spark, 'airq_workbook_load')}/table")
 
 
 def load_workbooks(files: DataFrame, table: str) -> DataFrame:
     """Job: overwrite the finalised air-quality Parquet table from the workbooks."""
-    write_parquet(A.workbook_table(A.workbook_records(files)), table, mode="overwrite")
-    return files.sparkSession.read.parquet(table)
+    return rewrite_table(A.workbook_table(A.workbook_records(files)), table)
 
 
 def sky_archive_load(spark: SparkSession, root: str) -> DataFrame:
     """The sky-condition archive as ``station_code, datehour, sky`` in station and hour order."""
-    return A.sky_rows(archive_files(spark, root)).orderBy("station_code", "datehour")
+    table = load_sky_archive(archive_files(spark, root), f"{run_dir(spark, 'sky_archive_load')}/table")
+    return table.orderBy("station_code", "datehour")
 
 
 def load_sky_archive(files: DataFrame, table: str) -> DataFrame:
@@ -61,30 +61,27 @@ def load_sky_archive(files: DataFrame, table: str) -> DataFrame:
     rows = A.sky_rows(files).repartitionByRange("station_code", "datehour").sortWithinPartitions(
         "station_code", "datehour"
     )
-    write_parquet(rows, table, mode="overwrite")
-    return files.sparkSession.read.parquet(table)
+    return rewrite_table(rows, table)
 
 
 def uvab_archive_merge(spark: SparkSession, root: str) -> DataFrame:
     """Hourly UVA and UVB archives joined per station and hour (full outer)."""
-    return A.merge_uvab(A.uvab_rows(archive_files(spark, root)))
+    return load_uvab_archive(archive_files(spark, root), f"{run_dir(spark, 'uvab_archive_merge')}/table")
 
 
 def load_uvab_archive(files: DataFrame, table: str) -> DataFrame:
     """Job: write the merged UVA and UVB Parquet table."""
-    write_parquet(A.merge_uvab(A.uvab_rows(files)), table, mode="overwrite")
-    return files.sparkSession.read.parquet(table)
+    return rewrite_table(A.merge_uvab(A.uvab_rows(files)), table)
 
 
 def sunrise_csv_load(spark: SparkSession, root: str) -> DataFrame:
     """Headerless sunrise CSV files as a typed daily table."""
-    return A.sunrise_rows(archive_files(spark, root))
+    return load_sunrise_csv(archive_files(spark, root), f"{run_dir(spark, 'sunrise_csv_load')}/table")
 
 
 def load_sunrise_csv(files: DataFrame, table: str) -> DataFrame:
     """Job: write the sunrise Parquet table."""
-    write_parquet(A.sunrise_rows(files), table, mode="overwrite")
-    return files.sparkSession.read.parquet(table)
+    return rewrite_table(A.sunrise_rows(files), table)
 
 
 def hourly_weather(minutes: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from solarlens.functions.calendar import with_clear_flag
 from solarlens.functions.weights import erythemal
 from solarlens.operators import entries as E
 from solarlens.operators.latest import pick_per_key
-from solarlens.plans.spectra import isd_entries, landed_spectra, spectra_to_light_metrics, valid_entries_with_metrics
+from solarlens.operators.spectral import light_metrics_table
+from solarlens.plans.spectra import isd_entries, landed_spectra, valid_entries_with_metrics
 from solarlens.session import keep_filters_above, run_dir
 from solarlens.sinks import cells as C
 from solarlens.sinks.tables import write_csv, write_json_lines
@@ -34,12 +35,11 @@ def light_summary(entries: DataFrame) -> DataFrame:
 
 def light_summary_export(spark: SparkSession, root: str) -> DataFrame:
     """The light summary of every valid entry, as written to the CSV export."""
-    return light_summary(valid_entries_with_metrics(spark, root))
-
-
-def export_light_summary(entries: DataFrame, folder: str) -> bool:
-    """Job: write the light summary as one CSV file with a header line into ``folder``."""
-    return write_csv(light_summary(entries), folder, header=True, mode="overwrite", single_file=True)
+    folder = f"{run_dir(spark, 'light_summary_export')}/csv"
+    rows = light_summary(valid_entries_with_metrics(spark, root))
+    if not write_csv(rows, folder, header=True, mode="overwrite", single_file=True):
+        return spark.createDataFrame([], rows.schema)
+    return spark.read.schema(rows.schema).option("header", "true").csv(folder)
 
 
 def light_flat_records(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +163,7 @@ def spectrum_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metrics_with_site(spark: SparkSession, root: str) -> DataFrame:
-    table = spectra_to_light_metrics(spark, root).where("valid")
+    table = light_metrics_table(isd_entries(spark, root)).where("valid")
     return table.withColumn("site", path_segment_after(F.col("file_path"), "spectra"))
 
 

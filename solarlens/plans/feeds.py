@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from solarlens.functions import timekeys as T
 from solarlens.operators.latest import pick_per_key
-from solarlens.session import read_table
+from solarlens.session import read_table, run_dir
+from solarlens.sinks.tables import write_parquet
 from solarlens.sources import pages as PG
 from solarlens.sources import replies as R
 
@@ -16,6 +17,11 @@ AIRQ_COLUMNS = ["station", "datehour", "reply_id", *R.AIRQ_READING_COLUMNS]
 
 def airq_reply_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Accepted air-quality replies flattened to typed hourly station readings."""
+    write_parquet(airq_quarantine(spark, root), f"{run_dir(spark, 'airq_reply_flatten')}/quarantine")
+    return flat_airq_readings(spark, root)
+
+
+def flat_airq_readings(spark: SparkSession, root: str) -> DataFrame:
     return R.flatten_airq(read_table(spark, root, "airq_replies"))
 
 
@@ -34,7 +40,7 @@ def latest_reading_per_station(items: DataFrame) -> DataFrame:
 
 def airq_latest_per_station(spark: SparkSession, root: str) -> DataFrame:
     """Latest air-quality reading of every station across all replies."""
-    return latest_reading_per_station(airq_reply_flatten(spark, root))
+    return latest_reading_per_station(flat_airq_readings(spark, root))
 
 
 def uvi_reply_flatten(spark: SparkSession, root: str) -> DataFrame:

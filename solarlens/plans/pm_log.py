@@ -14,7 +14,8 @@ from solarlens.functions import timekeys as T
 from solarlens.functions import values as V
 from solarlens.functions.calendar import with_clear_flag
 from solarlens.operators.latest import pick_per_key
-from solarlens.session import read_table
+from solarlens.session import read_table, run_dir
+from solarlens.sinks.tables import compact_table, fan_out, write_csv, write_parquet
 
 VALUE_COLUMNS = ["khaiGrade", "khaiValue", "no2", "co", "o3", "so2", "pm10", "pm25"]
 LOG_COLUMNS = ["station", "datehour", *VALUE_COLUMNS, "logged_at"]
@@ -164,14 +165,11 @@ def pm_log_high_water(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def compacted(log: DataFrame) -> DataFrame:
-    """Distinct rows of the log (nulls equal), ordered by station then datehour."""
-    return log.select(*LOG_COLUMNS).distinct().orderBy("station", "datehour")
-
-
 def pm_log_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct rows of the logged table in station and hour order."""
-    return compacted(pm_log(spark, root))
+    """Distinct rows of the logged table in station and hour order, published as a new version of it."""
+    log = pm_log(spark, root).select(*LOG_COLUMNS)
+    compacted = compact_table(spark, log, f"{run_dir(spark, 'pm_log_compaction')}/pm_log")
+    return compacted.orderBy("station", "datehour")
 
 
 def export_rows(log: DataFrame) -> DataFrame:
@@ -180,8 +178,10 @@ def export_rows(log: DataFrame) -> DataFrame:
 
 
 def pm_table_export(spark: SparkSession, root: str) -> DataFrame:
-    """The rows the export fan-out writes: compacted rows reduced to four text columns."""
-    return export_rows(pm_log(spark, root))
+    """Compacted rows reduced to four text columns, as sent to a Parquet table and a CSV folder."""
+    base, rows = run_dir(spark, "pm_table_export"), export_rows(pm_log(spark, root))
+    written = fan_out(rows, [lambda df: write_parquet(df, f"{base}/table"), lambda df: write_csv(df, f"{base}/csv")])
+    return spark.read.parquet(f"{base}/table") if written[0] else spark.createDataFrame([], rows.schema)
 
 
 # Reference SQL (DuckDB) for the jobs above, over the landed ``pm_log`` table.

@@ -7,12 +7,16 @@ the whole path from landed bytes to metrics has no shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from solarlens.functions.weights import actinic_uv, erythemal, vitamin_d, vitamin_d_stepped
 from solarlens.operators.spectral import Band, band_irradiance, light_metrics_table, weighted_spectrum, with_light_metrics
-from solarlens.session import keep_filters_above, read_table, spread_over_cores
+from solarlens.session import keep_filters_above, read_table, run_dir, spread_over_cores
+from solarlens.sinks.tables import move_folder, path_exists, write_parquet
 from solarlens.sources.spectra import ENTRY_FIELDS, isd_files, jaz_files, parse_isd, parse_jaz
 
 
@@ -50,7 +54,35 @@ def entry_light_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def spectra_to_light_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Every ISD file, valid or not, with its entry fields and 15 light metrics."""
-    return light_metrics_table(isd_entries(spark, root))
+    base = run_dir(spark, "spectra_to_light_metrics")
+    return update_light_metrics(landed_spectra(spark, root), f"{base}/table", f"{base}/quarantine")
+
+
+def update_light_metrics(files: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Add the files of new paths to the light-metrics table and return the whole table.
+
+    The table is partitioned by load and ``measured_date``.  Paths already written are neither
+    parsed nor written again, so a run with nothing new changes nothing.  Invalid files stay in
+    the table and are also listed, with path and error, in ``quarantine``.  A load appears by
+    one rename: a run stopped midway leaves no part of it.
+    """
+    spark = files.sparkSession
+    new = isd_files(files)
+    load = 1
+    if path_exists(spark, table):
+        written = spark.read.parquet(table)
+        load = written.agg(F.max("load")).first()[0] + 1
+        new = new.join(written.select(F.col("file_path").alias("path")), "path", "left_anti")
+    staged = f"{table}/_staging-{uuid.uuid4().hex[:12]}"
+    rows = light_metrics_table(parse_isd(spread_over_cores(new)))
+    rows.write.partitionBy("measured_date").parquet(staged)
+    added = spark.read.schema(rows.schema).parquet(staged)
+    write_parquet(added.where("not valid").select("file_id", "file_path", "error"), f"{quarantine}/load={load}", mode="overwrite")
+    if not added.isEmpty():
+        move_folder(spark, staged, f"{table}/load={load}")
+    elif load == 1:
+        return added
+    return spark.read.schema(StructType([*rows.schema, StructField("load", IntegerType())])).parquet(table).select(*rows.columns)
 
 
 # Bands evaluated by the band-irradiance report: (lo, hi, weighting, rule).

@@ -29,6 +29,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "append",
     return True
 
 
+def rewrite_table(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite the Parquet table at ``path`` with ``rows``, also with none, and return the stored table.
+
+    ``rows`` must not read that table.
+    """
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_sql(df: DataFrame, url: str, table: str, mode: str = "append",
               properties: Optional[dict] = None) -> bool:
     """Write to an SQL table over JDBC in ``append``, ``replace`` or ``fail`` mode.
@@ -55,7 +64,8 @@ def write_csv(df: DataFrame, path: str, columns: Optional[Sequence[str]] = None,
         return False
     out = df.select(*columns) if columns else df
     if single_file:
-        out = out.coalesce(1)
+        # The rows are computed in parallel; only the finished ones meet in one task.
+        out = out.repartition(1)
     out.write.mode(mode).option("header", str(header).lower()).csv(path)
     return True
 

@@ -224,10 +224,7 @@ def workbook_records(files: DataFrame) -> DataFrame:
     day.  Also keeps ``path``, ``modified_at`` and ``row_pos`` for later merges.
     """
     rows = workbook_rows(of_kind(files, "airq_final").where(F.lower("path").endswith(".xlsx")))
-    headers = rows.where(F.col("row_pos") == 0).select(
-        "path", F.array_position(F.col("cells"), NETWORK_HEADER).cast("int").alias("net")
-    )
-    data = rows.where(F.col("row_pos") > 0).join(headers, "path", "left")
+    data = rows.where(F.col("row_pos") > 0).withColumn("net", F.array_position("header", NETWORK_HEADER).cast("int"))
     cells = F.col("cells")
     net = F.coalesce(F.col("net"), F.lit(0))
     kept = F.when(

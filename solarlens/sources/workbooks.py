@@ -21,7 +21,7 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-SHEET_ROWS_SCHEMA = "path string, modified_at timestamp_ntz, row_pos int, cells array<string>"
+SHEET_ROWS_SCHEMA = "path string, modified_at timestamp_ntz, row_pos int, cells array<string>, header array<string>"
 
 
 def _column_index(ref: str) -> int:
@@ -95,27 +95,25 @@ def sheet_rows(content: bytes) -> list[list]:
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = {"path": [], "modified_at": [], "row_pos": [], "cells": []}
+        out = {"path": [], "modified_at": [], "row_pos": [], "cells": [], "header": []}
         for path, modified, content in zip(pdf["path"], pdf["modified_at"], pdf["content"]):
+            header = None
             for pos, cells in enumerate(sheet_rows(bytes(content))):
+                header = cells if header is None else header
                 out["path"].append(path)
                 out["modified_at"].append(modified)
                 out["row_pos"].append(pos)
                 out["cells"].append(cells)
+                out["header"].append(header)
         yield pd.DataFrame(out)
 
 
-FILES_PER_TASK = 8
-
-
 def workbook_rows(files: DataFrame) -> DataFrame:
-    """Workbook files (``path, modified_at, content``) to ``path, modified_at, row_pos, cells``.
+    """Workbook files (``path, modified_at, content``) to ``path, modified_at, row_pos, cells, header``.
 
-    Workbooks are spread over tasks of about ``FILES_PER_TASK`` files each, so an Arrow
-    batch never holds more than a few workbooks' bytes; the decoded rows then flow
-    through Spark.
+    Each row carries its sheet's header row.  Workbooks are dealt over all cores by path, since
+    decoding one costs far more than its bytes suggest.
     """
     slim = files.select("path", "modified_at", "content")
-    n_files = slim.select("path").count()
-    spread = slim.repartition(max(1, -(-n_files // FILES_PER_TASK)), "path")
-    return spread.mapInPandas(_decode_batches, SHEET_ROWS_SCHEMA)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return slim.repartition(cores, "path").mapInPandas(_decode_batches, SHEET_ROWS_SCHEMA)

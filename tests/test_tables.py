@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from solarlens.plans.entries import valid_entries_with_metrics
+from solarlens.plans.spectra import update_light_metrics
 from solarlens.sinks import cells, tables
 
 SCHEMA = "k int, v string, date date"
@@ -92,3 +93,16 @@ def test_cell_store_reruns_and_purge(spark, sf0001, scratch_dir):
     cells.purge_oversized(spark, store, dates, limit=5)
     assert not os.path.exists(f"{store}/date=1999-05-05")
     assert cells.read_cells(spark, store).count() == sizes[0][0]
+
+
+def test_light_metrics_take_only_new_paths(spark, sf0001, scratch_dir):
+    files = spark.read.parquet(f"{sf0001}/spectra_files.parquet").select("file_id", "path", "content")
+    # An invalid file, made up for the test.
+    files = files.union(spark.createDataFrame([(-2, "/landing/spectra/a/x.ISD", bytearray(b"no header"))], files.schema))
+    table, quarantine = f"{scratch_dir}/light", f"{scratch_dir}/bad"
+    part = update_light_metrics(files.where("file_id % 2 = 0"), table, quarantine).count()
+    whole = update_light_metrics(files, table, quarantine)
+    isd = files.where("lower(path) like '%.isd'").count()
+    assert 0 < part < isd and whole.count() == isd == whole.select("file_path").distinct().count()
+    assert update_light_metrics(files, table, quarantine).count() == isd
+    assert spark.read.parquet(quarantine).count() == whole.where("not valid").count() >= 1
