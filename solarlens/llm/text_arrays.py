@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
-CHUNK_BYTES = 2 << 20
-CHUNK_TEXTS = 4096
+CHUNK_BYTES = 1 << 19
+CHUNK_TEXTS = 1024
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
