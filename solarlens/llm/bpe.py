@@ -24,7 +24,7 @@ def automaton(name: str) -> TokenAutomaton:
 @cache
 def encoder(name: str) -> PieceEncoder:
     found = automaton(name)
-    return PieceEncoder(lambda texts: [np.array(found.encode(x), "<u4").tobytes() for x in texts], found.special)
+    return PieceEncoder(lambda texts: [np.array(found.encode(x), "<u4").tobytes() for x in texts], found.special, most=120_000)
 
 
 def send_file(spark: SparkSession, path: str) -> str:

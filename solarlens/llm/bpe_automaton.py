@@ -40,7 +40,7 @@ class TokenAutomaton:
     parts: dict[int, tuple[int, int, int]] = field(default_factory=dict)
     removed: dict[tuple[int, int], int] = field(default_factory=dict)
     table: dict[tuple[int, int], bool] = field(default_factory=dict)
-    most_arcs: int = 500_000
+    most_arcs: int = 200_000
 
     def __post_init__(self) -> None:
         self.ids = {label: i for i, label in self.labels.items() if len(label) == 1}
