@@ -1,7 +1,8 @@
 """Toxicity scores by weak supervision.
 
 Many weak voters look at a text: a lexicon of insults, patterns (shouting, insults addressed to
-the reader), and words or word beginnings that stand out in texts marked as toxic.  A generative
+the reader), and words or word beginnings that stand out in texts marked as toxic.  A beginning
+that ordinary words share by chance still tells when several different words of a text have it.  A generative
 label model estimates, by expectation maximisation over all training texts, how often each
 voter fires on toxic and on clean texts.  Voters that fire together more often than the labels
 explain share their weight.  Its posterior labels then train a linear classifier.
@@ -11,16 +12,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from solarlens.session import stored
-from pyspark.sql.types import DoubleType
 
 LEXICON = (
     "bastard", "clown", "cretin", "disgusting", "dumb", "fool", "garbage", "idiot", "imbecile", "jerk", "loser",
@@ -29,6 +30,8 @@ LEXICON = (
 PATTERNS = (r"\byou(?:'re| are)? (?:an? |all )?(?:%s)\b" % "|".join(LEXICON), r"\bshut up\b", r"\bgo to hell\b", r"\bhate you\b")
 #: Lengths of word beginnings that can become voters, beside whole words.
 STEMS = (4, 5, 6)
+#: A beginning votes once more for a second and third different word that has it.
+MOST_STARS = 3
 #: About so many texts of either label are read for training.
 TRAINING_TEXTS = 8000
 MOST_VOTERS = 400
@@ -43,6 +46,13 @@ def marks(word: str) -> tuple[str, ...]:
     return word, *[word[:n] + "*" for n in STEMS if len(word) >= n]
 
 
+def starred(found: Iterable[str]) -> Iterator[str]:
+    """The marks of a text's different words, each once; a beginning met in two words also as ``**``, in three as ``***``."""
+    for mark, times in Counter(found).items():
+        for more in range(min(times, MOST_STARS)):
+            yield mark + "*" * more
+
+
 @dataclass
 class ToxicityModel:
     """Voters and the weights of the linear classifier over their votes."""
@@ -51,10 +61,11 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     most: int = 300_000
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    known: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.place = {x: i for i, x in enumerate(self.voters)}
+        self.useful = {x.rstrip("*") + "*" * x.endswith("*") for x in self.voters}
 
     def votes(self, text: str | None) -> np.ndarray:
         """1 for each voter that fires on a whole text: the marks, the patterns, then the lexicon as a whole."""
@@ -62,15 +73,16 @@ class ToxicityModel:
         low = (text or "").lower()
         if len(self.known) > self.most:
             self.known.clear()
-        for piece in set(low.split()):
-            found = self.known.get(piece)
-            if found is None:
-                found = {self.place[m] for word in _WORDS.findall(piece) for m in marks(word) if m in self.place}
-                if not _LEXICON.isdisjoint(_WORDS.findall(piece)):
-                    found.add(len(out) - 1)
-                found = self.known[piece] = tuple(found)
-            for i in found:
-                out[i] = 1
+        words, found = set(_WORDS.findall(low)), []
+        for word in words:
+            useful = self.known.get(word)
+            if useful is None:
+                useful = self.known[word] = tuple(m for m in marks(word) if m in self.useful)
+            found += useful
+        for mark in starred(found):
+            if mark in self.place:
+                out[self.place[mark]] = 1
+        out[-1] = not _LEXICON.isdisjoint(words)
         if out[-1]:
             for i, pattern in enumerate(_PATTERNS[:1]):
                 out[len(self.voters) + i] = pattern.search(low) is not None
@@ -153,7 +165,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         seen = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                seen[toxic].update({m for word in set(_WORDS.findall(text.as_py().lower())) for m in marks(word)})
+                seen[toxic].update(starred(m for word in set(_WORDS.findall(text.as_py().lower())) for m in marks(word)))
         for toxic, counts in seen.items():
             found = list(counts.items())
             for at in range(0, len(found), 50_000):
