@@ -48,13 +48,22 @@ def light_flat_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entry_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid entry as a nested document with store-safe wavelength keys."""
-    return E.documents(valid_entries_with_metrics(spark, root))
+    """Every valid entry as a nested document with store-safe wavelength keys, as stored in its collection."""
+    docs = E.documents(valid_entries_with_metrics(spark, root))
+    return store_documents(docs, f"{run_dir(spark, 'entry_documents')}/documents")
 
 
-def write_documents(entries: DataFrame, collection: str) -> bool:
-    """Job: append the entry documents as JSON lines to a collection folder."""
-    return write_json_lines(E.documents(entries), collection)
+def entry_json_views(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid entry as JSON text for web clients: one row with its headers and metrics, one with its spectrum."""
+    entries = valid_entries_with_metrics(spark, root)
+    views = [E.json_documents(entries, view).withColumn("view", F.lit(view)) for view in ("basic", "ird")]
+    return views[0].unionByName(views[1]).select("file_id", "view", "document")
+
+
+def store_documents(docs: DataFrame, collection: str) -> DataFrame:
+    """Append documents as JSON lines to a collection folder and return the stored collection."""
+    write_json_lines(docs, collection)
+    return stored_documents(docs.sparkSession, collection, docs.schema)
 
 
 def stored_documents(spark: SparkSession, collection: str, schema: StructType) -> DataFrame:
@@ -70,14 +79,11 @@ def stored_documents(spark: SparkSession, collection: str, schema: StructType) -
 def document_filter(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents with a UV index of at least 3 and a colour temperature above 6000 K.
 
-    The documents are written to a collection once and the condition runs over the
-    stored collection, so the spectral metrics are computed once per entry and the
-    nested condition reads only the stored fields.
+    The documents are stored once, without their spectra, and the condition runs over the
+    stored collection, so the spectral metrics are computed once per entry.
     """
-    docs = entry_documents(spark, root)
-    collection = f"{run_dir(spark, 'document_filter')}/documents"
-    write_json_lines(docs, collection)
-    stored = stored_documents(spark, collection, docs.schema)
+    docs = E.documents(valid_entries_with_metrics(spark, root), "basic")
+    stored = store_documents(docs, f"{run_dir(spark, 'document_filter')}/documents")
     uvi = F.try_element_at(F.col("data.uv"), F.lit("uvi"))
     cct = V.to_double(F.try_element_at(F.col("data.results"), F.lit("CCT")))
     return E.filter_documents(stored, (uvi >= 3) & (cct > 6000)).select(
