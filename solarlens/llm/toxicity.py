@@ -159,7 +159,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     n = {x: max(sizes.get(x, 0), 1) for x in (0, 1)}
     share = F.when(F.col("toxic") == 1, TRAINING_TEXTS / n[1]).otherwise(TRAINING_TEXTS / n[0])
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    texts = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").transform(stored)
+    # What is broadcast are the drawn ids, about TRAINING_TEXTS of either label at any size, so that no text is shuffled.
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").transform(stored)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
