@@ -1,6 +1,7 @@
 """Near-duplicate vectors by cosine similarity, over graphs built on overlapping clusters.
 
-Centroids come from a bounded sample; every vector joins the shards of its nearest centroids.
+Centroids come from a bounded sample, thinned out so that a group of near copies has one at most;
+every vector joins the shards of its nearest centroids.
 Within a shard each vector gets a pruned adjacency list (a candidate is left out when a closer
 neighbour leads to it).  The lists of all shards are united, so a vector's list also knows the
 neighbours that another shard found.  Every vector is then searched for: a greedy search starts
@@ -26,6 +27,8 @@ from solarlens.session import stored
 MIN_COSINE = 0.95
 #: Vectors for each centroid, and the most centroids; they are as many vectors of the table.
 SHARD_VECTORS, MOST_CENTROIDS = 250, 4096
+#: A centroid with a greater cosine to an earlier one is left out, or a large group would be scattered.
+CENTROID_COSINE = 0.8
 #: Shards that a vector joins.
 OVERLAP = 3
 #: Most vectors in a block of a shard.
@@ -40,6 +43,14 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def thinned(centroids: np.ndarray) -> np.ndarray:
+    """Unit vectors without those that lie close to an earlier one that stays."""
+    kept = np.zeros(len(centroids), bool)
+    for i, x in enumerate(centroids):
+        kept[i] = not (centroids[:i][kept[:i]] @ x > CENTROID_COSINE).any()
+    return centroids[kept]
+
+
 def pruned_lists(vectors: np.ndarray) -> np.ndarray:
     """Robust-pruned adjacency lists of unit vectors; -1 fills up short lists."""
     n = len(vectors)
@@ -119,7 +130,7 @@ def _shards(nodes: DataFrame) -> DataFrame:
     n = nodes.count()
     wanted = min(max(n // SHARD_VECTORS, 1), MOST_CENTROIDS)
     drawn = nodes.orderBy(F.xxhash64("node")).select("vector").limit(wanted).collect()
-    centroids = unit_rows(np.array([x.vector for x in drawn], float)) if drawn else np.zeros((0, 1))
+    centroids = thinned(unit_rows(np.array([x.vector for x in drawn], float))) if drawn else np.zeros((0, 1))
 
     def nearest(vectors: pd.Series) -> pd.Series:
         score = unit_rows(np.stack(vectors.to_numpy()).astype(float)) @ centroids.T
