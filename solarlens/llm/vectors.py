@@ -1,12 +1,13 @@
 """Near-duplicate vectors by cosine similarity, over graphs built on overlapping clusters.
 
 Centroids come from a bounded sample, thinned out so that a group of near copies has one at most;
-every vector joins the shards of its nearest centroids.
-Within a shard each vector gets a pruned adjacency list (a candidate is left out when a closer
-neighbour leads to it).  The lists of all shards are united, so a vector's list also knows the
-neighbours that another shard found.  Every vector is then searched for: a greedy search starts
-at the shard's medoid, walks towards the vector, and once inside the wanted range goes on through
-all neighbours in range.  Whatever it finds is verified in double precision.
+every vector joins the shards of its nearest centroids.  Within a shard each vector gets a pruned
+adjacency list (a candidate is left out when a closer neighbour leads to it) of near vectors and of
+some drawn at random, which lead out of large groups.  The lists of all shards are united, so a
+vector's list also knows the neighbours that another shard found.  Every vector is then searched
+for: a greedy search starts at the vector itself, at the shard's medoid and in every part of the
+graph that is not connected with it, and once inside the wanted range goes on through all
+neighbours in range.  Whatever it finds is verified in double precision.
 
 Shards hold a bounded number of vectors.  A cluster with more is cut into blocks, and every
 block is searched against every other, so large groups of near copies are spread over tasks.
@@ -35,6 +36,8 @@ OVERLAP = 3
 BLOCK_VECTORS = 1000
 #: Adjacency list: candidates looked at, entries kept, and how much closer a detour must be.
 CANDIDATES, DEGREE, DETOUR = 48, 16, 1.2
+#: The same for candidates drawn at random.
+FAR_CANDIDATES, FAR_DEGREE = 16, 4
 #: Beam of the greedy search.
 BEAM = 24
 
@@ -51,55 +54,75 @@ def thinned(centroids: np.ndarray) -> np.ndarray:
     return centroids[kept]
 
 
+def pruned(vectors: np.ndarray, rows: np.ndarray, found: np.ndarray, degree: int) -> np.ndarray:
+    """At most ``degree`` of the candidates ``found`` for each of ``rows``, robust-pruned; -1 fills up short lists."""
+    score = np.einsum("nd,nid->ni", vectors[rows], vectors[found])
+    order = np.argsort(-score, axis=1, kind="stable")
+    found, score = np.take_along_axis(found, order, 1), np.take_along_axis(score, order, 1)
+    near = vectors[found]
+    between = near @ near.transpose(0, 2, 1)
+    away = np.sqrt(np.maximum(2 - 2 * score, 0))
+    apart = np.sqrt(np.maximum(2 - 2 * between, 0))
+    lists = np.full((len(rows), degree), -1)
+    open_ = np.ones(found.shape, bool)
+    count = np.zeros(len(rows), np.int64)
+    for i in range(found.shape[1]):
+        take = open_[:, i] & (count < degree)
+        lists[take, count[take]] = found[take, i]
+        count += take
+        open_ &= ~(take[:, None] & (DETOUR * apart[:, i] <= away))
+    return lists
+
+
 def pruned_lists(vectors: np.ndarray) -> np.ndarray:
-    """Robust-pruned adjacency lists of unit vectors; -1 fills up short lists."""
+    """Adjacency lists of unit vectors: near neighbours, then some from anywhere; -1 fills up short lists."""
     n = len(vectors)
     width = min(CANDIDATES, n - 1)
-    lists = np.full((n, DEGREE), -1)
+    lists = np.full((n, DEGREE + FAR_DEGREE), -1)
     if width < 1:
         return lists
+    draw = np.random.RandomState(0)
     for first in range(0, n, 512):
         rows = np.arange(first, min(first + 512, n))
         near = vectors[rows] @ vectors.T
         near[np.arange(len(rows)), rows] = -np.inf
-        found = np.argpartition(-near, width - 1, axis=1)[:, :width]
-        score = np.take_along_axis(near, found, 1)
-        order = np.argsort(-score, axis=1, kind="stable")
-        found, score = np.take_along_axis(found, order, 1), np.take_along_axis(score, order, 1)
-        between = np.einsum("nid,njd->nij", vectors[found], vectors[found])
-        away = np.sqrt(np.maximum(2 - 2 * score, 0))
-        apart = np.sqrt(np.maximum(2 - 2 * between, 0))
-        open_ = np.ones(found.shape, bool)
-        count = np.zeros(len(rows), np.int64)
-        for i in range(width):
-            take = open_[:, i] & (count < DEGREE)
-            lists[rows[take], count[take]] = found[take, i]
-            count += take
-            open_ &= ~(take[:, None] & (DETOUR * apart[:, i] <= away))
+        lists[rows, :DEGREE] = pruned(vectors, rows, np.argpartition(-near, width - 1, axis=1)[:, :width], DEGREE)
+        anywhere = (rows[:, None] + draw.randint(1, n, (len(rows), FAR_CANDIDATES))) % n
+        lists[rows, DEGREE:] = pruned(vectors, rows, anywhere, FAR_DEGREE)
     return lists
 
 
 def range_search(vectors: np.ndarray, lists: np.ndarray, least: float) -> np.ndarray:
     """Which other vectors each vector finds with a cosine of at least ``least``: a matrix of flags.
 
-    ``lists`` holds the neighbours of each vector.  All searches walk at once.  Each opens the best
-    vectors of its beam that it has not opened, and every vector in range.
+    ``lists`` holds the neighbours of each vector; they are followed both ways.  All searches walk at
+    once.  Each opens the best vectors of its beam that it has not opened, and every vector in range.
     """
     n = len(vectors)
-    medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
+    joined = np.zeros((n, n), bool)
+    row, column = np.nonzero(lists >= 0)
+    joined[row, lists[row, column]] = True
+    joined |= joined.T
+    row, neighbours = np.nonzero(joined)
+    begins = np.searchsorted(row, np.arange(n + 1))
+    # The first vector of every connected part, so that no part is out of reach.
+    starts = np.union1d(np.unique(local_roots(joined)), np.argmax(vectors @ vectors.mean(axis=0)))
     score = np.full((n, n), -np.inf)
     opened = np.zeros((n, n), bool)
-    score[:, medoid] = vectors @ vectors[medoid]
+    score[:, starts] = vectors @ vectors[starts].T
+    np.fill_diagonal(score, 1)
     beam = min(BEAM, n)
     active = np.arange(n)
     while len(active):
         bar = np.minimum(np.partition(score[active], n - beam, axis=1)[:, n - beam], least)
         row, column = np.nonzero((score[active] >= bar[:, None]) & (score[active] > -np.inf) & ~opened[active])
         opened[active[row], column] = True
-        for first in range(0, len(row), 100_000):
-            who = np.repeat(active[row[first : first + 100_000]], lists.shape[1])
-            what = lists[column[first : first + 100_000]].reshape(-1)
-            new = (what >= 0) & (score[who, what] == -np.inf)
+        for first in range(0, len(row), 10_000):
+            at = column[first : first + 10_000]
+            sizes = begins[at + 1] - begins[at]
+            who = np.repeat(active[row[first : first + 10_000]], sizes)
+            what = neighbours[np.arange(len(who)) + np.repeat(begins[at] - np.cumsum(sizes) + sizes, sizes)]
+            new = score[who, what] == -np.inf
             who, what = np.divmod(np.unique(who[new] * n + what[new]), n)
             score[who, what] = np.einsum("nd,nd->n", vectors[who], vectors[what])
         active = active[np.unique(row)]
@@ -159,6 +182,7 @@ def link_vectors(table: DataFrame) -> DataFrame:
     dealt = _shards(nodes.select("node", "vector", "copies")).transform(stored)
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("node", ignore_index=True)
         ids = group["node"].to_numpy()
         lists = pruned_lists(unit_rows(np.stack(group["vector"].to_numpy())))
         return pd.DataFrame({"node": ids, "neighbours": [ids[x[x >= 0]] for x in lists]})
