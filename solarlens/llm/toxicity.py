@@ -97,23 +97,26 @@ class ToxicityModel:
 _LEXICON = frozenset(LEXICON)
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
+def label_model(votes: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Posterior chance that each text is toxic, from votes and noisy ``labels`` as one more voter.
 
+    Each text counts as often as ``stands_for`` says.
+
     Each voter fires with one rate on toxic texts and another on clean ones.  ``share`` is the
     part of a voter's evidence that its correlations with others, given the label, leave it.
     """
     posterior = np.clip(labels.astype(float), 0.02, 0.98)
     for _ in range(rounds):
         rates, residual = [], votes.copy()
-        for weight in (posterior, 1 - posterior):
+        for weight in (stands_for * posterior, stands_for * (1 - posterior)):
             rates.append((weight @ votes + 0.1) / (weight.sum() + 1))
         residual -= posterior[:, None] * rates[0] + (1 - posterior)[:, None] * rates[1]
+        residual *= np.sqrt(stands_for)[:, None]
         spread = np.sqrt((residual**2).sum(axis=0)) + 1e-9
         correlation = np.abs(residual.T @ residual) / np.outer(spread, spread)
         share = 1 / np.maximum(np.where(correlation > 0.2, correlation, 0).sum(axis=0), 1)
         fires, silent = np.log(rates[0] / rates[1]), np.log((1 - np.minimum(rates[0], 0.999)) / (1 - np.minimum(rates[1], 0.999)))
-        prior = np.clip(posterior.mean(), 0.001, 0.999)
+        prior = np.clip(np.average(posterior, weights=stands_for), 0.001, 0.999)
         evidence = votes @ (share * fires) + (1 - votes) @ (share * silent) + np.log(prior / (1 - prior))
         marked = np.where(labels == 1, 3.0, -3.0)
         updated = 1 / (1 + np.exp(-np.clip(evidence + marked, -30, 30)))
@@ -123,16 +126,16 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.n
     return posterior
 
 
-def linear_classifier(votes: np.ndarray, posterior: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on soft labels, by Newton steps."""
+def linear_classifier(votes: np.ndarray, posterior: np.ndarray, stands_for: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on soft labels, by Newton steps; texts count as in ``label_model``."""
     x = np.column_stack([votes, np.ones(len(votes))])
     weights = np.zeros(x.shape[1])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (posterior - chance) - ridge * weights
-        curve = (x * (chance * (1 - chance) + 1e-6)[:, None]).T @ x + np.diag(ridge)
+        slope = x.T @ (stands_for * (posterior - chance)) - ridge * weights
+        curve = (x * (stands_for * (chance * (1 - chance) + 1e-6))[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(curve, slope)
         weights += step
         if np.abs(step).max() < 1e-6:
@@ -151,8 +154,9 @@ def choose_voters(marked: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 1 or 0).
 
-    About ``TRAINING_TEXTS`` whole texts of either label are drawn by a hash of their doc_id.  Null
-    texts and labels are skipped.
+    About ``TRAINING_TEXTS`` whole texts of either label are drawn by a hash of their doc_id.  Each
+    counts for the texts of its label that were not drawn, so that scores do not depend on how many
+    there are.  Null texts and labels are skipped.
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -190,8 +194,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         votes[i, row.fired] = 1
     if not len(rows):
         return ToxicityModel(voters, np.zeros(votes.shape[1]), -3.0)
-    posterior = label_model(votes, np.array([r.toxic for r in rows]))
-    model.weights, model.bias = linear_classifier(votes, posterior)
+    toxic = np.array([r.toxic for r in rows])
+    stands_for = np.where(toxic == 1, max(n[1] / TRAINING_TEXTS, 1), max(n[0] / TRAINING_TEXTS, 1))
+    stands_for = stands_for / stands_for.mean()
+    posterior = label_model(votes, toxic, stands_for)
+    model.weights, model.bias = linear_classifier(votes, posterior, stands_for)
     return model
 
 
