@@ -10,7 +10,9 @@ a person wrote the token:
 * serial correlation: neighbours in counted or alphabetical sequences correlate; such tokens
   are never called secret.
 
-A token's p-value is the larger of the first two.  The tokens of a document are judged
+A token's p-value is the larger of the first two.  Characters of hexadecimal tokens repeat about as
+often in text as in random ones, so there the runs test decides alone, for tokens that are as even
+and as irregular as random ones.  The tokens of a document are judged
 together by the Benjamini-Hochberg procedure with weights in proportion to length, which holds
 the expected share of false finds and trusts long tokens more.
 
@@ -40,6 +42,10 @@ TEXT_REPEATS = 0.065
 #: How often the character class changes from one character to the next in names and words.
 TEXT_CHANGES = 0.2
 MOST_CORRELATION = 3.0
+#: How often the character class changes in random hexadecimal digits.
+HEX_CHANGES = 2 * 10 / 16 * 6 / 16
+#: By how many standard deviations a hexadecimal token may be less even, or alternate more, than random ones do on average.
+MOST_DEVIATION = 3.0
 BLOCK = 256
 
 
@@ -115,6 +121,11 @@ def token_p_value(token: Column) -> Column:
     runs = F.length(F.regexp_replace(token, "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", "x")).cast("double")
     changes = upper_tail((runs - 1.5 - (n - 1) * TEXT_CHANGES) / F.sqrt((n - 1) * TEXT_CHANGES * (1 - TEXT_CHANGES)))
 
+    uneven = (statistic - (size - 1)) / F.sqrt(2 * (size - 1))
+    alternating = (runs - 1 - (n - 1) * HEX_CHANGES) / F.sqrt((n - 1) * HEX_CHANGES * (1 - HEX_CHANGES))
+    like_random = F.greatest(uneven, alternating) <= MOST_DEVIATION
+    p_value = F.when(size > 16, F.greatest(even, changes)).when(like_random, changes).otherwise(1.0)
+
     def correlation(centred: Column) -> Column:
         variance = _sum(F.transform(centred, lambda x: x * x))
         products = _sum(F.zip_with(F.slice(centred, F.lit(1), F.size(centred) - 1), F.slice(centred, F.lit(2), F.size(centred) - 1), lambda x, y: x * y))
@@ -122,7 +133,7 @@ def token_p_value(token: Column) -> Column:
 
     codes = F.transform(F.split(token, ""), lambda c: F.ascii(c).cast("double"))
     serial = given(codes, lambda x: given(_sum(x) / n, lambda mean: given(F.transform(x, lambda code: code - mean), correlation)))
-    return F.when(F.greatest(even, changes) > FALSE_FINDS * 10, 1.0).when(serial > MOST_CORRELATION, 1.0).otherwise(F.greatest(even, changes))
+    return given(p_value, lambda p: F.when(p > FALSE_FINDS * 10, 1.0).when(serial > MOST_CORRELATION, 1.0).otherwise(p))
 
 
 def random_tokens(found: Column) -> Column:
