@@ -202,12 +202,15 @@ def link_vectors(table: DataFrame) -> DataFrame:
         linked = range_search(unit_rows(np.stack(group["vector"].to_numpy())), lists, MIN_COSINE)
         roots = local_roots(linked)
         # A pair met in several shards or pairs of blocks counts in the first shard, and there once.
-        row, column = np.nonzero(linked)
-        shards, block = np.stack(group["shards"].to_numpy()), group["block"].to_numpy()
-        shared = (shards[row][:, :, None] == shards[column][:, None, :]).any(axis=2)
-        first = np.where(shared, shards[row], np.iinfo(np.int64).max).min(axis=1) == group["shard"].iloc[0]
-        counted = first & ((block[row] != block[column]) | (group["one"].iloc[0] == group["two"].iloc[0]))
-        links = np.bincount(row[counted], group["copies"].to_numpy()[column[counted]], n).astype(np.int64)
+        shards, block, copies = np.stack(group["shards"].to_numpy()), group["block"].to_numpy(), group["copies"].to_numpy()
+        links = np.zeros(n, np.int64)
+        for begin in range(0, n, 100):
+            row, column = np.nonzero(linked[begin : begin + 100])
+            row += begin
+            shared = (shards[row][:, :, None] == shards[column][:, None, :]).any(axis=2)
+            first = np.where(shared, shards[row], np.iinfo(np.int64).max).min(axis=1) == group["shard"].iloc[0]
+            counted = first & ((block[row] != block[column]) | (group["one"].iloc[0] == group["two"].iloc[0]))
+            links += np.bincount(row[counted], copies[column[counted]], n).astype(np.int64)
         found = linked.any(axis=1)
         return pd.DataFrame({"node": ids[found], "links": links[found], "root": ids[roots[found]]})
 
