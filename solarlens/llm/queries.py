@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarlens.llm import bpe, language, mixing, near_copies, quality, secret_scan, token_files, toxicity, url_rules, vectors
+from solarlens.llm import bpe, language, mixing, near_copies, personal_data, quality, secret_scan, token_files, toxicity, url_rules, vectors
 from solarlens.session import read_table, run_dir
 
 #: Folder of tokenizer files.
@@ -53,6 +53,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return secret_scan.report_secrets(read_table(spark, root, "documents"))
 
 
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts, spans and a digest of the spans of fixed shapes."""
+    return personal_data.report_personal_data(read_table(spark, root, "documents"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word and line counts of every document, and whether the quality rules keep it."""
     judged = quality.judge_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
