@@ -22,11 +22,13 @@ def pick_per_key(
     payload: Sequence[str],
     largest: bool = True,
     count_as: str | None = None,
+    counted: Column | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the payload of the row with the greatest (or least) ``order``.
 
     ``order`` is compared left to right with nulls lowest; use ``-x`` or a negated
-    expression to reverse one component.  ``count_as`` adds the number of rows per key.
+    expression to reverse one component.  ``count_as`` adds the number of rows per key; with
+    ``counted`` it adds the sum of that column, for rows that each stand for several.
     """
     ordered = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
@@ -35,7 +37,7 @@ def pick_per_key(
     agg = F.max(ordered) if largest else F.min(ordered)
     aggs = [agg.alias("_w")]
     if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
+        aggs.append((F.count(F.lit(1)) if counted is None else F.sum(counted)).alias(count_as))
     grouped = df.groupBy(*keys).agg(*aggs)
     extra = [count_as] if count_as else []
     return grouped.select(*keys, "_w._p.*", *extra)

@@ -7,7 +7,7 @@ and values are sometimes revised.  All values are text as logged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlens.functions import timekeys as T
@@ -25,21 +25,28 @@ def pm_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pm_log")
 
 
-def hourly_latest(log: DataFrame) -> DataFrame:
-    """One typed row per station and hour from its latest logged version.
+# Which of several logged rows of one hour counts: the latest, then the one with the greatest texts.
+LATEST_FIRST = ["logged_at", "khaiValue", "pm10", "pm25", "no2", "o3", "co", "so2", "khaiGrade"]
 
-    The winner has the latest ``logged_at``; among rows sharing it, the greatest texts
-    of khaiValue, pm10, pm25, no2, o3, co, so2 and khaiGrade in that order (nulls
-    lowest).  ``n_versions`` counts all rows of the key, repeats included.
-    """
-    keyed = log.select(
+
+def keyed_rows(log: DataFrame) -> DataFrame:
+    """Logged rows with the trimmed station and the hour as a timestamp; rows without a readable hour are left out."""
+    return log.select(
         F.trim("station").alias("station"),
         T.parse_datehour(F.col("datehour")).alias("datehour"),
         *VALUE_COLUMNS,
         "logged_at",
     ).where(F.col("datehour").isNotNull())
-    order = [F.col(c) for c in ["logged_at", "khaiValue", "pm10", "pm25", "no2", "o3", "co", "so2", "khaiGrade"]]
-    latest = pick_per_key(keyed, ["station", "datehour"], order, [*VALUE_COLUMNS, "logged_at"], count_as="n_versions")
+
+
+def latest_rows(keyed: DataFrame, counted: Column | None = None) -> DataFrame:
+    """The latest logged version of every station-hour, as text, and how many there are (``n_versions``)."""
+    order = [F.col(c) for c in LATEST_FIRST]
+    return pick_per_key(keyed, ["station", "datehour"], order, [*VALUE_COLUMNS, "logged_at"], count_as="n_versions", counted=counted)
+
+
+def typed_readings(latest: DataFrame) -> DataFrame:
+    """Latest rows with their values as numbers."""
     return latest.select(
         "station",
         "datehour",
@@ -51,6 +58,16 @@ def hourly_latest(log: DataFrame) -> DataFrame:
     )
 
 
+def hourly_latest(log: DataFrame) -> DataFrame:
+    """One typed row per station and hour from its latest logged version.
+
+    The winner has the latest ``logged_at``; among rows sharing it, the greatest texts
+    of khaiValue, pm10, pm25, no2, o3, co, so2 and khaiGrade in that order (nulls
+    lowest).  ``n_versions`` counts all rows of the key, repeats included.
+    """
+    return typed_readings(latest_rows(keyed_rows(log)))
+
+
 def pm_hourly_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current hourly air-quality view: one typed row per station and hour."""
     return hourly_latest(pm_log(spark, root))

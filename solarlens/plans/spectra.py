@@ -64,25 +64,26 @@ def update_light_metrics(files: DataFrame, table: str, quarantine: str) -> DataF
     The table is partitioned by load and ``measured_date``.  Paths already written are neither
     parsed nor written again, so a run with nothing new changes nothing.  Invalid files stay in
     the table and are also listed, with path and error, in ``quarantine``.  A load appears by
-    one rename: a run stopped midway leaves no part of it.
+    one rename: a run stopped midway leaves no part of it, and the next run loads its files.
     """
     spark = files.sparkSession
+    schema = light_metrics_table(parse_isd(isd_files(files).limit(0))).schema
+    stored = StructType([*schema, StructField("load", IntegerType())])
     new = isd_files(files)
     load = 1
     if path_exists(spark, table):
-        written = spark.read.parquet(table)
-        load = written.agg(F.max("load")).first()[0] + 1
+        written = spark.read.schema(stored).parquet(table)
+        load += written.agg(F.max("load")).first()[0] or 0
         new = new.join(written.select(F.col("file_path").alias("path")), "path", "left_anti")
     staged = f"{table}/_staging-{uuid.uuid4().hex[:12]}"
     rows = light_metrics_table(parse_isd(spread_over_cores(new)))
-    rows.write.partitionBy("measured_date").parquet(staged)
-    added = spark.read.schema(rows.schema).parquet(staged)
+    # The finished rows are narrow: bringing those of a date together costs little and saves small files.
+    rows.hint("rebalance", "measured_date").write.partitionBy("measured_date").parquet(staged)
+    added = spark.read.schema(schema).parquet(staged)
     write_parquet(added.where("not valid").select("file_id", "file_path", "error"), f"{quarantine}/load={load}", mode="overwrite")
     if not added.isEmpty():
         move_folder(spark, staged, f"{table}/load={load}")
-    elif load == 1:
-        return added
-    return spark.read.schema(StructType([*rows.schema, StructField("load", IntegerType())])).parquet(table).select(*rows.columns)
+    return spark.read.schema(stored).parquet(table).select(*schema.names)
 
 
 # Bands evaluated by the band-irradiance report: (lo, hi, weighting, rule).

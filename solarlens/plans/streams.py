@@ -51,6 +51,18 @@ def airq_realtime_log(spark: SparkSession, root: str) -> DataFrame:
     return _read_table(spark, L.AIRQ_TABLE_SCHEMA, f"{base}/table").drop("day")
 
 
+def airq_history_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct reading of the longer air-quality replies after streaming all that landed.
+
+    Rejected replies go to a quarantine folder, and new readings are exported once to a CSV folder.
+    """
+    base = run_dir(spark, "airq_history_log")
+    sinks = [L.csv_batch_sink(f"{base}/export_csv", L.AIRQ_EXPORT_COLUMNS)]
+    L.log_airq_history(spark, _source(root, "airq_replies"), f"{base}/table", f"{base}/checkpoint",
+                       quarantine=f"{base}/quarantine", sinks=sinks)
+    return _read_table(spark, L.AIRQ_HISTORY_SCHEMA, f"{base}/table").select(*L.AIRQ_EXPORT_COLUMNS)
+
+
 def forecast_log(spark: SparkSession, root: str) -> DataFrame:
     """The weather table after streaming every landed forecast reply."""
     base = run_dir(spark, "forecast_log")

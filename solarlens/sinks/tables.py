@@ -122,30 +122,57 @@ def move_folder(spark: SparkSession, src: str, dst: str) -> None:
     _rename(spark, src, dst)
 
 
-def latest_version(spark: SparkSession, table: str) -> Optional[str]:
-    """Folder of the newest complete version of a versioned table; None when it has none."""
-    if not path_exists(spark, table):
-        return None
-    fs, jpath = _fs(spark, table)
-    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
-    versions = sorted(name for name in names if name.startswith("version-"))
-    return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
-
+class VersionedTable:
+    """A Parquet table whose every state is a complete folder of its own, ``version-<name>``.
 
-def publish_version(spark: SparkSession, table: str, rows: DataFrame) -> str:
-    """Write ``rows`` as the next version of a versioned table and return its folder.
+    Names sort in order of age.  A version is written to a staging folder and appears by one rename,
+    so readers see it only when it is complete, and a job stopped at any point leaves the one before
+    as the newest.  A published version never changes.
 
-    The version is written to a staging folder and appears by one rename.  A job stopped at any
-    point leaves the previous version as the newest, so the table can always be read.
-    ``rows`` may read the previous version.
+    The newest ``keep`` versions stay.  Older ones are removed once a newer one is published, but
+    only those that this object has published itself: what earlier runs left is up to whoever looks
+    after the storage.
     """
-    newest = latest_version(spark, table)
-    number = int(newest.rsplit("-", 1)[1]) + 1 if newest else 1
-    staged = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(staged)
-    published = f"{table.rstrip('/')}/version-{number:08d}"
-    _rename(spark, staged, published)
-    return published
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 3):
+        self.spark, self.path, self.keep = spark, path.rstrip("/"), keep
+        self.published: set[str] = set()
+
+    def versions(self) -> list[str]:
+        """Names of all complete versions, oldest first."""
+        if not path_exists(self.spark, self.path):
+            return []
+        fs, jpath = _fs(self.spark, self.path)
+        names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+        return sorted(name.removeprefix("version-") for name in names if name.startswith("version-"))
+
+    def newest(self) -> Optional[str]:
+        return max(self.versions(), default=None)
+
+    def folder(self, name: str) -> str:
+        return f"{self.path}/version-{name}"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.folder(name))
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may read earlier versions, as a new version and return it as stored."""
+        staged = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(staged)
+        _rename(self.spark, staged, self.folder(name))
+        self.published.add(name)
+        for old in self.versions()[: -self.keep]:
+            if old in self.published:
+                remove_own_folder(self.spark, self.folder(old))
+                self.published.remove(old)
+        return self.read(name)
+
+
+def latest_version(spark: SparkSession, table: str) -> Optional[str]:
+    """Folder of the newest complete version of a versioned table; None when it has none."""
+    versions = VersionedTable(spark, table)
+    newest = versions.newest()
+    return newest and versions.folder(newest)
 
 
 def compact_table(spark: SparkSession, current: DataFrame, table: str,
@@ -156,7 +183,34 @@ def compact_table(spark: SparkSession, current: DataFrame, table: str,
     whole table.  Compacting the result again yields the same rows.
     """
     rows = current.distinct().repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    return spark.read.parquet(publish_version(spark, table, rows))
+    versions = VersionedTable(spark, table)
+    return versions.publish(f"{int(versions.newest() or 0) + 1:08d}", rows)
+
+
+#: Copies of a replaced folder that a running job keeps, of those it has written itself.
+KEPT_COPIES = 2
+_written: set[str] = set()
+_set_aside: dict[str, list[str]] = {}
+
+
+def replace_folder(spark: SparkSession, source: Optional[str], target: str, aside: str) -> None:
+    """Move the folder ``source``, if any, to ``target``; what was there moves to ``aside`` first.
+
+    A standing job would set aside a copy for every batch.  Of the copies that the running process
+    has written itself, the newest ``KEPT_COPIES`` of each folder stay and older ones are removed.
+    Folders written by others are never removed.
+    """
+    if path_exists(spark, target):
+        move_folder(spark, target, aside)
+        if target in _written:
+            copies = _set_aside.setdefault(target, [])
+            copies.append(aside)
+            while len(copies) > KEPT_COPIES:
+                remove_own_folder(spark, copies.pop(0))
+        _written.discard(target)
+    if source:
+        move_folder(spark, source, target)
+        _written.add(target)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -170,7 +224,9 @@ def finish_replacements(spark: SparkSession, table: str) -> None:
 
     Every partition folder that still waits is moved into the table, after the one it replaces
     has been moved to the hidden folder ``_replaced``.  An empty folder stands for a partition
-    that goes away.  Each step can be repeated, so a stop between any two loses nothing.
+    that goes away.  Each step can be repeated, so a stop between any two loses nothing.  Between
+    the two moves of a partition readers don't see its rows; after a stop there, until the next
+    writer calls this.  Tables whose readers must never miss a row are kept as a ``VersionedTable``.
     """
     fs, jtable = _fs(spark, table)
     if not fs.exists(jtable.getParent()):
@@ -183,15 +239,14 @@ def finish_replacements(spark: SparkSession, table: str) -> None:
         for part in fs.listStatus(waiting.getPath()):
             if not part.isDirectory():
                 continue
-            source, value = part.getPath().toString(), part.getPath().getName()
-            target = f"{table.rstrip('/')}/{value}"
-            if path_exists(spark, target):
-                move_folder(spark, target, f"{table.rstrip('/')}/_replaced/{name[len(prefix):]}-{uuid.uuid4().hex[:6]}/{value}")
-            if len(fs.listStatus(part.getPath())):
-                move_folder(spark, source, target)
-            else:
-                fs.delete(part.getPath(), False)
-        fs.delete(waiting.getPath(), True)
+            value, filled = part.getPath().getName(), len(fs.listStatus(part.getPath())) > 0
+            aside = f"{table.rstrip('/')}/_replaced/{name[len(prefix):]}-{uuid.uuid4().hex[:6]}/{value}"
+            replace_folder(spark, part.getPath().toString() if filled else None, f"{table.rstrip('/')}/{value}", aside)
+        # By now it holds nothing but markers.
+        if name[len(prefix):] in _written:
+            remove_own_folder(spark, waiting.getPath().toString())
+        else:
+            move_folder(spark, waiting.getPath().toString(), f"{table.rstrip('/')}/_replaced/{name}-{uuid.uuid4().hex[:6]}")
 
 
 def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str,
@@ -219,4 +274,6 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partiti
             remove_own_folder(spark, staged)
         return
     _rename(spark, staged, f"{root}.pending-{run}")
+    _written.add(run)
     finish_replacements(spark, root)
+    _written.discard(run)

@@ -21,7 +21,9 @@ from solarlens.session import spread_over_cores
 from solarlens.sinks.tables import write_csv, write_parquet, write_sql
 from solarlens.sources import replies as R
 from solarlens.sources.spectra import isd_files, parse_isd
-from solarlens.streaming.merge import append_batch, batch_folder, landed_stream, merge_batch, run_stream
+from solarlens.streaming.merge import (
+    append_batch, append_new_rows, batch_folder, first_arrivals, landed_stream, merge_batch, run_stream,
+)
 
 UVI_TABLE_SCHEMA = (
     "station_code string, slot_at timestamp_ntz, date string, time string, tuvi double, "
@@ -31,6 +33,10 @@ AIRQ_TABLE_SCHEMA = (
     "station string, datehour timestamp_ntz, khai_grade int, khai_value int, no2 double, co double, "
     "o3 double, so2 double, pm10 double, pm25 double, reply_id bigint, fetched_at timestamp_ntz, day date"
 )
+AIRQ_HISTORY_SCHEMA = (
+    "station string, datehour timestamp_ntz, khai_grade int, khai_value int, no2 double, co double, "
+    "o3 double, so2 double, pm10 double, pm25 double, month string"
+)
 FORECAST_TABLE_SCHEMA = (
     "station string, datehour timestamp_ntz, "
     + ", ".join(f"{c} string" for c in R.FORECAST_CATEGORIES)
@@ -62,18 +68,15 @@ def csv_batch_sink(folder: str, columns: Sequence[str]) -> BatchSink:
 def sql_batch_sink(url: str, table: str, columns: Sequence[str], properties: Optional[dict] = None) -> BatchSink:
     """Append to an SQL table over JDBC, tagging rows with their batch id.
 
-    A batch id already present in the table is not written again, so a replayed batch
-    adds no rows.
+    A batch id already present in the table is not written again, so a replayed batch adds no
+    rows.  The table must exist and have a column ``batch_id``: if it cannot be read, the batch
+    fails and the stream tries it again, rather than taking the error for an empty table.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        try:
-            seen = (spark.read.format("jdbc").option("url", url)
-                    .option("query", f"SELECT COUNT(*) AS n FROM {table} WHERE batch_id = {int(batch_id)}")
-                    .options(**(properties or {})).load().first()[0])
-        except Exception:
-            seen = 0
-        if not seen:
+        written = (df.sparkSession.read.format("jdbc").option("url", url)
+                   .option("query", f"SELECT COUNT(*) AS n FROM {table} WHERE batch_id = {int(batch_id)}")
+                   .options(**(properties or {})).load().first()[0])
+        if not written:
             write_sql(df.select(*columns).withColumn("batch_id", F.lit(int(batch_id))), url, table, "append",
                       properties)
     return sink
@@ -90,13 +93,15 @@ def log_uvi(spark: SparkSession, source: str, table: str, checkpoint: str,
 
     A slot missing from one reply and sent by a later one is added when it arrives;
     the earliest fetched reply holding a slot wins (then smaller reply id and position).
+    Replies that land again are dropped before they are taken apart.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         items = R.flatten_uvi(batch).where(F.col("slot_at").isNotNull())
         merge_batch(spark, table, items, ["station_code", "slot_at"],
                     [F.col("fetched_at"), F.col("reply_id"), F.col("pos")], "date", UVI_TABLE_SCHEMA)
 
-    run_stream(landed_stream(spark, source), handle, checkpoint, trigger)
+    replies = first_arrivals(landed_stream(spark, source), ["station_code", "term", "fetched_at", "body"])
+    run_stream(replies, handle, checkpoint, trigger)
 
 
 AIRQ_EXPORT_COLUMNS = ["station", "datehour", "khai_grade", "khai_value", "no2", "co", "o3", "so2", "pm10", "pm25"]
@@ -125,17 +130,45 @@ def log_airq(spark: SparkSession, source: str, table: str, checkpoint: str,
         hourly = tagged.where(F.col("accepted") & (F.col("term") == "hourly")).drop("accepted", "reason")
         newest = newest_item_per_reply(R.flatten_airq(hourly)).withColumn("day", F.to_date("datehour"))
 
-        def export(new_rows: DataFrame) -> None:
-            if sinks:
-                kept = new_rows.persist()
-                try:
-                    for sink in sinks:
-                        sink(kept, batch_id)
-                finally:
-                    kept.unpersist()
-
         merge_batch(spark, table, newest, ["station", "datehour"], [F.col("fetched_at"), F.col("reply_id")],
-                    "day", AIRQ_TABLE_SCHEMA, on_new=export)
+                    "day", AIRQ_TABLE_SCHEMA, on_new=_export(sinks, batch_id))
+
+    run_stream(landed_stream(spark, source), handle, checkpoint, trigger)
+
+
+def _export(sinks: Sequence[BatchSink], batch_id: int) -> Callable[[DataFrame], None]:
+    """Send the new rows of a batch to every sink, computing them once."""
+    def export(new_rows: DataFrame) -> None:
+        if sinks:
+            kept = new_rows.persist()
+            try:
+                for sink in sinks:
+                    sink(kept, batch_id)
+            finally:
+                kept.unpersist()
+
+    return export
+
+
+LONGER_TERMS = ("daily", "month", "3month")
+
+
+def log_airq_history(spark: SparkSession, source: str, table: str, checkpoint: str,
+                     quarantine: Optional[str] = None, sinks: Sequence[BatchSink] = (),
+                     trigger: Optional[dict] = None) -> None:
+    """Daily, monthly and three-monthly air-quality replies to the history table, every reading kept.
+
+    Such replies overlap: an hour is sent again by every later reply that reaches back to it.  The
+    table holds each distinct reading once, so a repeat adds nothing, while a value that the service
+    has revised stays as a further row of its station and hour.  New readings also go to every sink.
+    Rejected replies go to ``quarantine``.  The table is partitioned by batch and month.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tagged = R.airq_reply_status(batch.where(F.col("term").isin(*LONGER_TERMS)))
+        _quarantine(tagged.where(~F.col("accepted")).drop("accepted"), quarantine, batch_id)
+        readings = R.flatten_airq(tagged.where("accepted").drop("accepted", "reason")).where(F.col("datehour").isNotNull())
+        append_new_rows(spark, table, readings.withColumn("month", F.date_format("datehour", "yyyy-MM")), "month",
+                        AIRQ_HISTORY_SCHEMA, batch_id, on_new=_export(sinks, batch_id))
 
     run_stream(landed_stream(spark, source), handle, checkpoint, trigger)
 
@@ -143,12 +176,12 @@ def log_airq(spark: SparkSession, source: str, table: str, checkpoint: str,
 def four_hour_forecasts(replies: DataFrame) -> DataFrame:
     """Per reply, the latest issue's forecast for four hours after it, pivoted to one row.
 
-    The issue is the latest three-hourly issue at the fetch time; only items of that
-    issue, that target and the nine known categories count.  Replies without such
-    items give nothing.
+    The issue is the hour of the latest three-hourly issue at the fetch time, as replies stamp
+    issues on the hour; only items of that issue, that target and the nine known categories
+    count.  Replies without such items give nothing.
     """
     items = R.forecast_items(replies)
-    issue = T.latest_issue(F.col("fetched_at"))
+    issue = T.hour_floor(T.latest_issue(F.col("fetched_at")))
     counted = items.where(
         (F.col("issue_at") == issue)
         & (F.col("target_at") == issue + F.expr("INTERVAL 4 HOURS"))

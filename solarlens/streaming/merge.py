@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlens.operators.latest import pick_per_key
-from solarlens.sinks.tables import finish_replacements, move_folder, path_exists, replace_partitions
+from solarlens.sinks.tables import finish_replacements, path_exists, replace_folder, replace_partitions
 
 
 def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: Optional[int] = None) -> DataFrame:
@@ -66,6 +66,8 @@ def merge_batch(
     best = best.persist()
     finish_replacements(spark, table)
     try:
+        if best.isEmpty():
+            return
         if path_exists(spark, table):
             touched = best.select(partition_col).distinct()
             existing = spark.read.schema(schema).parquet(table).join(touched, partition_col, "left_semi")
@@ -107,23 +109,76 @@ def append_batch(
     columns = [f.split(" ")[0] for f in schema.split(", ")]
     payload = [c for c in columns if c not in keys]
     best = pick_per_key(rows.select(*columns), keys, order, payload, largest=False).select(*columns)
-    root = table.rstrip("/")
-    if path_exists(spark, root):
-        stored = spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
-        touched = best.select(F.col(partition_col).alias("_touched")).distinct()
-        earlier = (stored.where(F.col("batch_id") != batch_id)
-                   .join(touched, stored[partition_col].eqNullSafe(touched["_touched"]), "left_semi")
-                   .select(*keys))
-        best = best.join(earlier, list(keys), "left_anti")
-    run = uuid.uuid4().hex[:12]
-    staged = f"{root}/_staging/batch_id={batch_id}-{run}"
+    earlier = earlier_rows(spark, table, best, partition_col, schema, batch_id)
+    if earlier is not None:
+        best = best.join(earlier.select(*keys), list(keys), "left_anti")
     # Written straight from the per-key aggregate, with no shuffle by partition value: a
     # batch of newly landed files covers few dates, so each task writes about one file.
-    best.write.partitionBy(partition_col).parquet(staged)
-    target = f"{root}/batch_id={batch_id}"
-    if path_exists(spark, target):
-        move_folder(spark, target, f"{root}/_replaced/batch_id={batch_id}-{run}")
-    move_folder(spark, staged, target)
+    write_batch(spark, table, best, partition_col, batch_id)
+
+
+def append_new_rows(
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    partition_col: str,
+    schema: str,
+    batch_id: int,
+    on_new: Optional[Callable[[DataFrame], None]] = None,
+) -> None:
+    """Append those rows of a batch that the table doesn't hold yet, as the folder ``batch_id=<id>``.
+
+    For histories in which every distinct row stays, so that a revised value stands beside the one
+    it revises.  Rows are compared in all columns of ``schema``, nulls being equal.  Only rows with
+    the batch's values of ``partition_col`` are read for that.  The outcome doesn't depend on the
+    order of batches, and a replayed batch replaces its earlier attempt.  ``on_new`` receives the
+    new rows before they are stored; a replay sends the same ones again.
+    """
+    columns = [f.split(" ")[0] for f in schema.split(", ")]
+    new = rows.select(*columns).distinct()
+    earlier = earlier_rows(spark, table, new, partition_col, schema, batch_id)
+    if earlier is not None:
+        new = new.subtract(earlier.select(*columns))
+    new = new.persist()
+    try:
+        if on_new is not None:
+            on_new(new)
+        write_batch(spark, table, new.hint("rebalance", partition_col), partition_col, batch_id)
+    finally:
+        new.unpersist()
+
+
+def earlier_rows(spark: SparkSession, table: str, rows: DataFrame, partition_col: str, schema: str,
+                 batch_id: int) -> Optional[DataFrame]:
+    """Rows that other batches stored with the ``partition_col`` values of ``rows``; None without a table."""
+    if not path_exists(spark, table):
+        return None
+    stored = spark.read.schema(f"{schema}, batch_id bigint").parquet(table.rstrip("/"))
+    touched = rows.select(F.col(partition_col).alias("_touched")).distinct()
+    return stored.where(F.col("batch_id") != batch_id).join(
+        touched, stored[partition_col].eqNullSafe(touched["_touched"]), "left_semi")
+
+
+def write_batch(spark: SparkSession, table: str, rows: DataFrame, partition_col: str, batch_id: int) -> None:
+    """Store the rows of one batch as the folder ``batch_id=<id>``, in place of an earlier attempt at it."""
+    root, run = table.rstrip("/"), uuid.uuid4().hex[:12]
+    staged = f"{root}/_staging/batch_id={batch_id}-{run}"
+    rows.write.partitionBy(partition_col).parquet(staged)
+    replace_folder(spark, staged, f"{root}/batch_id={batch_id}", f"{root}/_replaced/batch_id={batch_id}-{run}")
+
+
+def first_arrivals(stream: DataFrame, columns: Sequence[str], within: str = "2 days") -> DataFrame:
+    """Drop rows of a stream that repeat, in ``columns``, one that arrived up to ``within`` before.
+
+    Feeds land much twice within hours.  Dropped here, such repeats leave a batch empty, and no stored
+    day is rewritten for them.  Arrival is the time of the micro-batch, not one from the data, so
+    no row is ever too late for the watermark: what was measured long ago passes like anything
+    else, and what repeats after a longer time is left to the merge.  The state holds a digest for
+    each row of the last ``within``, however long the stream runs.
+    """
+    digest = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    seen = stream.withColumns({"_arrived": F.current_timestamp(), "_digest": digest})
+    return seen.withWatermark("_arrived", within).dropDuplicatesWithinWatermark(["_digest"]).select(*stream.columns)
 
 
 BatchFn = Callable[[DataFrame, int], None]

@@ -4,6 +4,8 @@ the whole input at once."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import Window
@@ -100,3 +102,67 @@ def test_append_batch_replay_replaces_the_batch(spark, scratch_dir):
     append_batch(spark, table, two, ["file_id"], [F.col("path")], "day", schema, 1)
     rows = sorted(tuple(r) for r in spark.read.schema(schema).parquet(table).select("file_id", "path").collect())
     assert rows == [(1, "a"), (2, "a"), (3, "c"), (4, "d")]
+
+
+# Replies below are made up for the tests.
+def _airq_reply(reply_id, term, fetched_at, items, status=200):
+    listed = [{"dataTime": at, "khaiGrade": "2", "khaiValue": "60", "no2Value": "0.01", "coValue": "0.4", "o3Value": "0.03",
+               "so2Value": "-", "pm10Value": pm10, "pm25Value": "9"} for at, pm10 in items]
+    return (reply_id, "Made-up town", term, dt.datetime.fromisoformat(fetched_at), status,
+            json.dumps({"list": listed, "parm": {"stationName": "Made-up town"}}) if status == 200 else "<error/>")
+
+
+AIRQ_REPLY = "reply_id long, station_name string, term string, fetched_at timestamp_ntz, status int, body string"
+
+
+def test_history_keeps_every_distinct_reading_once(spark, scratch_dir):
+    landing, table, checkpoint = _landing(scratch_dir)
+    quarantine, exported = os.path.join(scratch_dir, "quarantine"), []
+
+    def land(*replies):
+        spark.createDataFrame(list(replies), AIRQ_REPLY).coalesce(1).write.mode("append").parquet(landing)
+
+    def load():
+        L.log_airq_history(spark, landing, table, checkpoint, quarantine, [lambda df, batch_id: exported.append(df.count())])
+        rows = spark.read.schema(L.AIRQ_HISTORY_SCHEMA).parquet(table).collect() if os.path.exists(table) else []
+        return sorted((r.datehour.isoformat(" ", "hours"), r.pm10) for r in rows)
+
+    land(_airq_reply(1, "hourly", "2020-01-01 02:10", [("2020-01-01 02:00", "1")]),
+         _airq_reply(2, "daily", "2020-01-01 02:10", [("2020-01-01 02:00", "20"), ("2020-01-01 01:00", "30"), ("2019-12-31 24:00", "-"), ("soon", "5")]),
+         _airq_reply(3, "month", "2020-01-01 02:20", [], status=500))
+    first = [("2020-01-01 00", None), ("2020-01-01 01", 30.0), ("2020-01-01 02", 20.0)]
+    assert load() == first
+    # The same reply again, an overlapping longer one with a revised value, and nothing new at the end.
+    land(_airq_reply(4, "daily", "2020-01-01 02:10", [("2020-01-01 02:00", "20"), ("2020-01-01 01:00", "30"), ("2019-12-31 24:00", "-")]),
+         _airq_reply(5, "3month", "2020-01-01 05:10", [("2020-01-01 02:00", "21"), ("2020-01-01 01:00", "30.0"), ("2019-12-31 23:00", "40")]))
+    second = sorted([*first, ("2020-01-01 02", 21.0), ("2019-12-31 23", 40.0)], key=repr)
+    assert sorted(load(), key=repr) == second
+    assert sorted(load(), key=repr) == second
+    assert exported == [3, 2]
+    assert [r.reply_id for r in spark.read.parquet(quarantine).collect()] == [3]
+
+
+def test_forecast_for_four_hours_after_the_latest_issue(spark):
+    items = [("20200101", "1100", "20200101", "1500", "POP", "30"), (20200101, 1100, 20200101, 1500, "T3H", 4),
+             ("20200101", "1100", "20200101", "1500", "POP", "40"), ("20200101", "0800", "20200101", "1500", "SKY", "1"),
+             ("20200101", "1100", "20200101", "1800", "SKY", "3"), ("20200101", "1100", "20200101", "1500", "R06", "9")]
+    names = ("baseDate", "baseTime", "fcstDate", "fcstTime", "category", "fcstValue")
+    body = json.dumps({"response": {"body": {"items": {"item": [dict(zip(names, x)) for x in items]}}}})
+    replies = spark.createDataFrame([(7, "Made-up town", dt.datetime(2020, 1, 1, 12, 10), body), (8, "Made-up town", dt.datetime(2020, 1, 1, 15, 0), body)],
+                                    "reply_id long, address string, fetched_at timestamp_ntz, body string")
+    row, = L.four_hour_forecasts(replies).collect()
+    assert (row.station, row.datehour, row.reply_id) == ("Made-up town", dt.datetime(2020, 1, 1, 15), 7)
+    assert (row.POP, row.T3H, row.SKY, row.WSD) == ("40", "4", None, None)
+
+
+def test_repeats_that_arrive_again_rewrite_no_day(spark, data_dir, scratch_dir):
+    landing, table, checkpoint = _landing(scratch_dir)
+    replies = spark.read.parquet(f"{data_dir}/odd/uvi_replies.parquet").coalesce(1)
+    replies.write.parquet(landing)
+    L.log_uvi(spark, landing, table, checkpoint)
+    files = lambda: {os.path.join(at, x) for at, _, names in os.walk(table) for x in names}
+    before = files()
+    # The same replies under new ids.
+    replies.withColumn("reply_id", F.col("reply_id") + 10**6).write.mode("append").parquet(landing)
+    L.log_uvi(spark, landing, table, checkpoint)
+    assert before and files() == before

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from solarlens.plans import spectra
 from solarlens.plans.entries import valid_entries_with_metrics
 from solarlens.plans.spectra import update_light_metrics
 from solarlens.sinks import cells, tables
@@ -106,3 +107,19 @@ def test_light_metrics_take_only_new_paths(spark, sf0001, scratch_dir):
     assert 0 < part < isd and whole.count() == isd == whole.select("file_path").distinct().count()
     assert update_light_metrics(files, table, quarantine).count() == isd
     assert spark.read.parquet(quarantine).count() == whole.where("not valid").count() >= 1
+
+
+def test_files_land_after_an_empty_or_stopped_first_load(spark, sf0001, scratch_dir, monkeypatch):
+    files = spark.read.parquet(f"{sf0001}/spectra_files.parquet").select("file_id", "path", "content")
+    isd = files.where("lower(path) like '%.isd'").count()
+    assert update_light_metrics(files.limit(0), f"{scratch_dir}/a", f"{scratch_dir}/a_bad").count() == 0
+    assert update_light_metrics(files, f"{scratch_dir}/a", f"{scratch_dir}/a_bad").count() == isd
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(spectra, "move_folder", stop)
+        with pytest.raises(KeyboardInterrupt):
+            update_light_metrics(files, f"{scratch_dir}/b", f"{scratch_dir}/b_bad")
+    assert update_light_metrics(files, f"{scratch_dir}/b", f"{scratch_dir}/b_bad").count() == isd
