@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from solarlens.llm.bpe_automaton import TokenAutomaton, compile_tokenizer
-from solarlens.llm.text_pieces import PieceEncoder
+from solarlens.llm.text_pieces import PieceEncoder, pack
 
 
 @cache
@@ -24,7 +24,7 @@ def automaton(name: str) -> TokenAutomaton:
 @cache
 def encoder(name: str) -> PieceEncoder:
     found = automaton(name)
-    return PieceEncoder(lambda texts: [np.array(found.encode(x), "<u4").tobytes() for x in texts], found.special, most=120_000)
+    return PieceEncoder(lambda word: pack(found.encode_word(word.encode())), lambda text: pack(found.encode(text)), found.special, most=400_000)
 
 
 def send_file(spark: SparkSession, path: str) -> str:
@@ -36,8 +36,7 @@ def send_file(spark: SparkSession, path: str) -> str:
 def encode_column(text: Column, name: str) -> Column:
     """Token ids of every whole text, packed as little-endian unsigned 32-bit integers; null is empty."""
     def encode(texts: pa.Array) -> pa.Array:
-        packed = encoder(name).packed
-        return pa.array((packed(x.as_py() or "") for x in texts), pa.binary())
+        return pa.array(encoder(name).packed(x.as_py() or "" for x in texts), pa.binary())
 
     return F.arrow_udf(encode, BinaryType())(text)
 
@@ -58,9 +57,8 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     name = send_file(docs.sparkSession, tokenizer)
 
     def digest(texts: pa.Array) -> pa.Array:
-        packed, spell, rows = encoder(name).packed, automaton(name).decode, []
-        for text in texts:
-            ids = packed(text.as_py() or "")
+        spell, rows = automaton(name).decode, []
+        for ids in encoder(name).packed(x.as_py() or "" for x in texts):
             decoded = spell(np.frombuffer(ids, "<u4"))
             rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
         n, ids, decoded = zip(*rows) if rows else ((), (), ())

@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarlens.llm.bpe import send_file
-from solarlens.llm.text_pieces import PieceEncoder
+from solarlens.llm.bpe_automaton import byte_names
+from solarlens.llm.text_pieces import PieceEncoder, pack
 from solarlens.session import stored
 
 DOC_IDS_MAGIC, SEEK_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -110,8 +111,14 @@ def library_encoder(name: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # The library's own word model is called for single words, under the names it has for bytes.
+    tokenize, names = tokenizer.model.tokenize, {byte: char for char, byte in byte_names().items()}
+
+    def encode_word(word: str) -> bytes:
+        return pack([token.id for token in tokenize(word.encode().decode("latin-1").translate(names))])
+
     special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
-    return PieceEncoder(lambda texts: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special)
+    return PieceEncoder(encode_word, lambda text: pack(tokenizer.encode(text, add_special_tokens=False).ids), special)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> DataFrame:
@@ -135,8 +142,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
         with store.open_output_stream(f"{inner}/{file}", compression=None) as stream:
             writer = TokenFileWriter(stream)
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                    ids = packed(text.as_py() or "") + end
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), packed(x.as_py() or "" for x in batch["text"])):
+                    ids += end
                     writer.add(doc_id, ids)
                     n_ids += len(ids) // 4
             writer.finish()
