@@ -66,7 +66,7 @@ class PieceEncoder:
     ``special`` string.  Of pieces and words up to ``most`` each are remembered.
     """
 
-    def __init__(self, encode_word: Callable[[str], bytes], encode_text: Callable[[str], bytes], special: Iterable[str] = (), most: int = 500_000):
+    def __init__(self, encode_word: Callable[[str], bytes], encode_text: Callable[[str], bytes], special: Iterable[str] = (), most: int = 1_000_000):
         self.encode_text, self.special = encode_text, tuple(special)
         self.words = Memory(lambda new: map(encode_word, new), most)
         #: Keys lack the space that stands before the piece, unless the piece starts a line.
