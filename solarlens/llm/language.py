@@ -9,17 +9,17 @@ with the best sum over all its words.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from solarlens.session import stored
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 #: About so many labelled texts of each language are read for training.
 TRAINING_TEXTS = 2000
@@ -28,7 +28,7 @@ TRAINING_WORDS, LEAST_COUNT = 30_000, 2
 LONGEST_GRAM = 5
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass

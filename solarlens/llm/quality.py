@@ -3,9 +3,11 @@
 Fixed rules drop texts that are very short or mostly repeated.  Further rules look at rates
 (symbols, capitals, repeated lines and words, word length).  Their cutoffs come from
 labelled documents: per stratum of text length, a cutoff is admissible when an exact
-binomial test shows that it rejects fewer good documents than allowed, at a level shared
-among all tests (Bonferroni).  Of the admissible cutoffs, the one that parts bad from good
-best is used; a stratum with too few labels gets none and keeps its documents.
+binomial test shows that it rejects fewer good documents than allowed.  The cutoffs of a rate are
+tested from the laxest to the strictest, up to the first that fails.  In such a fixed order every
+test may use the whole level of its rate, so only rates and strata share the level
+(Bonferroni).  Of the admissible cutoffs, the one that parts bad from good best is used; a
+stratum with too few labels gets none and keeps its documents.
 """
 
 from __future__ import annotations
@@ -141,19 +143,20 @@ def choose_cutoffs(tallies: dict[tuple[int, str, int], tuple[int, int]]) -> dict
     """
     n_strata = len(STRATA) + 1
     allowed = MAX_FALSE_REJECTION / len(CUTOFFS)
-    level = LEVEL / (n_strata * sum(map(len, CUTOFFS.values())))
+    level = LEVEL / (n_strata * len(CUTOFFS))
     chosen = {}
     for s in range(n_strata):
         for rate, cutoffs in CUTOFFS.items():
             steps = [tallies.get((s, rate, i), (0, 0)) for i in range(len(cutoffs) + 1)]
             good, bad = map(sum, zip(*steps))
             best = 0.0
-            for i, cutoff in enumerate(cutoffs):
+            for i in reversed(range(len(cutoffs))):
                 lost, caught = map(sum, zip(*steps[i + 1 :]))
-                if good and bad and binomial_at_most(lost, good, allowed) <= level:
-                    gain = caught / bad - lost / good
-                    if gain > best:
-                        best, chosen[s, rate] = gain, cutoff
+                if not good or not bad or binomial_at_most(lost, good, allowed) > level:
+                    break
+                gain = caught / bad - lost / good
+                if gain and gain >= best:
+                    best, chosen[s, rate] = gain, cutoffs[i]
     return chosen
 
 

@@ -115,7 +115,10 @@ def library_encoder(name: str) -> PieceEncoder:
     tokenize, names = tokenizer.model.tokenize, {byte: char for char, byte in byte_names().items()}
 
     def encode_word(word: str) -> bytes:
-        return pack([token.id for token in tokenize(word.encode().decode("latin-1").translate(names))])
+        # Plain letters and digits bear their own names.
+        plain = word.isascii() and word[:1] == " " and word[1:].isalnum()
+        name = names[0x20] + word[1:] if plain else word.encode().decode("latin-1").translate(names)
+        return pack([token.id for token in tokenize(name)])
 
     special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
     return PieceEncoder(encode_word, lambda text: pack(tokenizer.encode(text, add_special_tokens=False).ids), special)
