@@ -1,4 +1,4 @@
-"""Mean spectra over many entries."""
+"""Mean spectra over many entries, and the main ways in which spectra depart from their mean."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solarlens.session import keep_filters_above, stored
+
 #: Sums that a task holds at once; each is as long as a spectrum.
 MOST_SUMS = 2000
 
@@ -51,3 +53,62 @@ def mean_spectra(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     added = entries.select(*[F.col(x).cast("string") for x in keys], "spectrum").mapInArrow(add_up, schema)
     samples = added.select(*keys, "n", F.inline(F.arrays_zip("wl", "total")))
     return samples.groupBy(*keys, "wl").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_ird"))
+
+
+#: Wavelengths of daylight vectors in nm: 380, 385, ..., 780.
+DAYLIGHT_GRID = range(380, 781, 5)
+#: Spectra whose samples sum to less are near darkness.
+LEAST_LIGHT = 0.81
+#: With fewer different vectors there is no telling how they vary.
+LEAST_VECTORS = 5
+
+
+def daylight_vectors(entries: DataFrame) -> DataFrame:
+    """``vector``: the samples of a spectrum on the daylight grid, divided by their sum.
+
+    Spectra that lack one of them, or are near darkness, are left out.
+    """
+    first, last, step = DAYLIGHT_GRID[0], DAYLIGHT_GRID[-1], DAYLIGHT_GRID.step
+    on_grid = F.filter("spectrum", lambda s: s["wl"].between(first, last) & (s["wl"] % step == 0))
+    samples = keep_filters_above(entries.select(F.array_sort(on_grid).alias("samples"))).where(F.size("samples") == len(DAYLIGHT_GRID))
+    summed = samples.select("samples", F.aggregate("samples", F.lit(0.0), lambda total, s: total + s["ird"]).alias("total"))
+    return keep_filters_above(summed).where(F.col("total") >= LEAST_LIGHT).select(F.transform("samples", lambda s: s["ird"] / F.col("total")).alias("vector"))
+
+
+def principal_components(vectors: DataFrame, count: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Number of vectors, their mean, and the ``count`` main components of their covariance with their shares.
+
+    ``vectors`` has a column ``vector`` of arrays of one length.  Every task sums its vectors and their products, measured
+    from the first vector of the table so that no digits are lost.  Only the summed matrix, whose size
+    the length fixes, reaches the driver.
+    """
+    origin = np.array(vectors.first()[0])
+    size = len(origin)
+
+    def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + size + size * size)
+        for batch in batches:
+            shifted = batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(-1, size) - origin
+            total += np.concatenate([[len(shifted)], shifted.sum(axis=0), (shifted.T @ shifted).ravel()])
+        yield pa.RecordBatch.from_pydict({"place": np.arange(len(total)), "value": total})
+
+    summed = vectors.mapInArrow(moments, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    total = np.array([r.value for r in sorted(summed.collect())])
+    n, mean, products = int(total[0]), total[1 : size + 1] / total[0], total[size + 1 :].reshape(size, size)
+    values, directions = np.linalg.eigh((products - n * np.outer(mean, mean)) / (n - 1))
+    main = np.argsort(values)[::-1][:count]
+    return n, origin + mean, directions[:, main].T, values[main] / values.sum()
+
+
+def daylight_components(entries: DataFrame, count: int = 3) -> DataFrame:
+    """The typical daylight spectrum (component 0) and the main ways in which spectra depart from it.
+
+    One row for each component and wavelength: ``component, wl, value, share, n``.  Every entry counts,
+    copies too.  Fewer than five different vectors give no rows.
+    """
+    vectors, rows = stored(daylight_vectors(entries)), []
+    if vectors.distinct().limit(LEAST_VECTORS).count() == LEAST_VECTORS:
+        n, mean, directions, shares = principal_components(vectors, count)
+        for component, (values, share) in enumerate(zip([mean, *directions], [None, *shares.tolist()])):
+            rows += [(component, float(wl), value, share, n) for wl, value in zip(DAYLIGHT_GRID, values.tolist())]
+    return entries.sparkSession.createDataFrame(rows, "component int, wl double, value double, share double, n long")

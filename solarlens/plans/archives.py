@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlens.functions import timekeys as T
+from solarlens.functions.calendar import clear_flag
 from solarlens.operators.latest import pick_per_key
 from solarlens.plans.pm_log import pm_hourly_latest
-from solarlens.session import read_table, run_dir
-from solarlens.sinks.tables import rewrite_table, write_parquet
+from solarlens.session import read_table, run_dir, stored
+from solarlens.sinks.tables import finish_replacements, replace_partitions, rewrite_table, write_parquet
 from solarlens.sources import archives as A
 
 POLLUTANTS = ["so2", "co", "o3", "no2", "pm10", "pm25"]
@@ -64,6 +65,37 @@ def load_sky_archive(files: DataFrame, table: str) -> DataFrame:
     return rewrite_table(rows, table)
 
 
+CLEAR_SKY, DAYLIGHT_HOURS = 1, (9, 12, 15)
+
+
+def clear_days(sky: DataFrame) -> DataFrame:
+    """Per station and date, whether the sky was clear at 9, 12 and 15 o'clock.
+
+    Of several rows for an hour the greatest sky counts.  A missing hour never makes a clear day.
+    ``listed`` tells whether the day is in the built-in calendar.
+    """
+    hours = sky.where(F.hour("datehour").isin(*DAYLIGHT_HOURS)).groupBy("station_code", "datehour").agg(F.max("sky").alias("sky"))
+    days = hours.groupBy("station_code", F.to_date("datehour").alias("date")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_hours"), F.count_if(F.col("sky") == CLEAR_SKY).cast("int").alias("n_clear"))
+    clear = F.when(F.col("n_clear") == len(DAYLIGHT_HOURS), 1).otherwise(0)
+    return days.select("*", clear.alias("clear"), clear_flag(F.col("date")).alias("listed"))
+
+
+def write_calendar(days: DataFrame, station_code: str, path: str) -> DataFrame:
+    """Write a station's clear dates as a calendar, which the jobs over clear days take in place of their own."""
+    return rewrite_table(days.where((F.col("station_code") == station_code) & (F.col("clear") == 1)).select("date"), path)
+
+
+def clear_day_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Clear-sky days of every station of the sky archive; those of the first station are written as a calendar."""
+    base = run_dir(spark, "clear_day_calendar")
+    days = rewrite_table(clear_days(A.sky_rows(archive_files(spark, root))), f"{base}/days")
+    first = days.agg(F.min("station_code")).first()[0]
+    if first is not None:
+        write_calendar(days, first, f"{base}/calendar")
+    return days
+
+
 def uvab_archive_merge(spark: SparkSession, root: str) -> DataFrame:
     """Hourly UVA and UVB archives joined per station and hour (full outer)."""
     return load_uvab_archive(archive_files(spark, root), f"{run_dir(spark, 'uvab_archive_merge')}/table")
@@ -143,33 +175,58 @@ def pm_final_vs_realtime(spark: SparkSession, root: str) -> DataFrame:
     return final_vs_realtime(pm_hourly_latest(spark, root), A.workbook_records(archive_files(spark, root)))
 
 
-def merge_final(view: DataFrame, records: DataFrame) -> DataFrame:
-    """Hourly view with finalised workbook values replacing real-time ones per station and hour.
+HOURLY_SCHEMA = (
+    "station string, datehour timestamp_ntz, " + ", ".join(f"{c} double" for c in POLLUTANTS) + ", khai_value int, source string, month string"
+)
 
-    Among several workbook rows of one key the latest ``modified_at`` wins, then the
-    greatest path, then the last row.  Applying the merge to its own output with the
-    same workbooks changes nothing.
-    """
+
+def final_readings(records: DataFrame) -> DataFrame:
+    """One workbook row for each station and hour: the latest ``modified_at``, then the greatest path, then the last row."""
     final = workbook_readings(records).where(F.col("station").isNotNull() & F.col("datehour").isNotNull())
-    winner = pick_per_key(
-        final, ["station", "datehour"],
-        [F.col("modified_at"), F.col("path"), F.col("row_pos")], POLLUTANTS,
-    ).select("station", "datehour", *[F.col(c).alias(f"_f_{c}") for c in POLLUTANTS], F.lit(True).alias("_final"))
-    log = view.select("station", "datehour", *POLLUTANTS, "khai_value")
-    merged = log.join(winner, ["station", "datehour"], "full_outer")
+    return pick_per_key(final, ["station", "datehour"], [F.col("modified_at"), F.col("path"), F.col("row_pos")], POLLUTANTS)
+
+
+def merge_final(hourly: DataFrame, final: DataFrame) -> DataFrame:
+    """Hourly rows with finalised workbook values, nulls included, in place of their own."""
+    winner = final.select("station", "datehour", *[F.col(c).alias(f"_f_{c}") for c in POLLUTANTS], F.lit(True).alias("_final"))
+    merged = hourly.select("station", "datehour", *POLLUTANTS, "khai_value", "source").join(winner, ["station", "datehour"], "full_outer")
     is_final = F.col("_final").isNotNull()
     return merged.select(
         "station",
         "datehour",
         *[F.when(is_final, F.col(f"_f_{c}")).otherwise(F.col(c)).alias(c) for c in POLLUTANTS],
         F.col("khai_value").cast("int").alias("khai_value"),
-        F.when(is_final, F.lit("final")).otherwise(F.lit("realtime")).alias("source"),
+        F.when(is_final, F.lit("final")).otherwise(F.col("source")).alias("source"),
     )
 
 
+def by_month(hourly: DataFrame) -> DataFrame:
+    return hourly.withColumn("month", F.date_format("datehour", "yyyy-MM"))
+
+
+def upsert_final(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
+    """Merge workbook rows into the hourly table, which is partitioned by ``month``, and return the table.
+
+    Only months for which the workbooks say something new are rewritten, so a second run with the
+    same workbooks writes nothing.
+    """
+    finish_replacements(spark, table)
+    hourly, final = spark.read.schema(HOURLY_SCHEMA).parquet(table), stored(final_readings(records))
+    columns = ["station", "datehour", *POLLUTANTS]
+    news = final.select(*columns).subtract(hourly.where("source = 'final'").select(*columns))
+    months = stored(by_month(news).select("month").distinct())
+    if not months.isEmpty():
+        touched, new = (by_month(x).join(months, "month", "left_semi") for x in (hourly, final))
+        replace_partitions(spark, table, by_month(merge_final(touched, new)), "month")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(table).drop("month")
+
+
 def pm_final_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly air-quality table after merging finalised workbook values into it."""
-    return merge_final(pm_hourly_latest(spark, root), A.workbook_records(archive_files(spark, root)))
+    """The stored hourly air-quality table after merging finalised workbook values into it."""
+    table = f"{run_dir(spark, 'pm_final_upsert')}/hourly"
+    logged = pm_hourly_latest(spark, root).select("station", "datehour", *POLLUTANTS, "khai_value", F.lit("realtime").alias("source"))
+    by_month(logged).hint("rebalance", "month").write.partitionBy("month").parquet(table)
+    return upsert_final(spark, table, A.workbook_records(archive_files(spark, root)))
 
 
 # Reference SQL (DuckDB) over ``archive_files``.

@@ -117,7 +117,7 @@ def time_keys(entries: DataFrame) -> DataFrame:
         T.minute_text(ts).alias("dt"),
         d.alias("d"),
         t.alias("t"),
-        F.date_format(ts, "yyyy-MM-dd HH").alias("dh"),
+        T.date_and_time_to_dh(d, t).alias("dh"),
         dtsec.alias("dtsec"),
     )
     return keyed.select(

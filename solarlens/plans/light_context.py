@@ -13,6 +13,7 @@ from solarlens.functions import timekeys as T
 from solarlens.functions import values as V
 from solarlens.functions.calendar import with_clear_flag
 from solarlens.operators.latest import pick_per_key
+from solarlens.operators import reference
 from solarlens.operators.reference import mean_spectra
 from solarlens.plans.entries import metrics_with_site
 from solarlens.plans.feeds import sun_angle_pages_parse, uvi_slot_table
@@ -45,6 +46,11 @@ def clear_day_reference_spectrum(spark: SparkSession, root: str) -> DataFrame:
     return reference_spectra(valid_entries(spark, root))
 
 
+def daylight_components(spark: SparkSession, root: str) -> DataFrame:
+    """The typical daylight spectrum and the three main ways in which measured spectra depart from it."""
+    return reference.daylight_components(valid_entries(spark, root))
+
+
 def light_clear_day_profile(spark: SparkSession, root: str) -> DataFrame:
     """Daily curve of UV index and colour temperature on clear-sky days, by half-hour."""
     cct = V.to_double(F.try_element_at(F.col("results"), F.lit("CCT")))

@@ -104,16 +104,18 @@ def upsert_entries(spark: SparkSession, store: str, entries: DataFrame) -> None:
 def purge_oversized(spark: SparkSession, store: str, dates: DataFrame, limit: int = OVERSIZED_SP_IRD) -> None:
     """On the listed dates, drop the ``sp_ird`` cells of rows holding more than ``limit`` of them.
 
-    Other families stay; other dates are not read or written, and a date left without cells is
-    removed.  Running it twice equals running it once.
+    Other families stay, and a date left without cells is removed.  Only dates that hold an
+    oversized spectrum are rewritten.  Running it twice equals running it once.
     """
     finish_replacements(spark, store)
     listed = dates.select(F.col("date").cast("date").alias("date")).distinct()
-    cells = _read_store(spark, store).join(listed, "date", "left_semi")
-    spectrum = cells.where(F.col("family") == "sp_ird")
-    oversized = spectrum.groupBy("row_key").count().where(F.col("count") > limit).select("row_key", F.lit("sp_ird").alias("family"))
-    kept = cells.join(oversized, ["row_key", "family"], "left_anti")
-    replace_partitions(spark, store, kept, "date", listed=stored(cells.select("date").distinct()))
+    spectrum = _read_store(spark, store).where(F.col("family") == "sp_ird").join(listed, "date", "left_semi")
+    oversized = stored(spectrum.groupBy("date", "row_key").count().where(F.col("count") > limit).select("date", "row_key", F.lit("sp_ird").alias("family")))
+    if oversized.isEmpty():
+        return
+    concerned = oversized.select("date").distinct()
+    kept = _read_store(spark, store).join(concerned, "date", "left_semi").join(oversized.drop("date"), ["row_key", "family"], "left_anti")
+    replace_partitions(spark, store, kept, "date", listed=concerned)
 
 
 def read_cells(spark: SparkSession, store: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from solarlens.operators.reference import mean_spectra
+from solarlens.plans import archives
 from solarlens.plans import light_context as C
 from solarlens.plans.pm_log import pm_grades
 from solarlens.plans.spectra import valid_entries_with_metrics
@@ -83,3 +85,38 @@ def test_daily_dose(spark, scratch_dir):
     replies.write.parquet(f"{scratch_dir}/uvi_replies.parquet")
     (row,) = C.uvi_daily_dose(spark, scratch_dir).collect()
     assert tuple(row) == ("001", "2019-06-24", 2, pytest.approx(180.0))
+
+
+def test_daylight_components(spark):
+    draw = np.random.default_rng(3)
+    grid = np.arange(380, 781, 5.0)
+    shapes = np.array([np.ones(81), np.linspace(-1, 1, 81), np.cos(grid / 40)])
+    made = draw.normal([1, 0.3, 0.1], [0.2, 0.1, 0.02], (60, 3)) @ shapes + draw.normal(0, 1e-3, (60, 81))
+    spectrum = lambda values: [(379.5, 9.0), *reversed(list(zip(grid.tolist(), values.tolist()))), (785.0, 9.0)]
+    # Near darkness, a missing sample and no samples don't count; a copy does.
+    rows = [(spectrum(x),) for x in [*made, made[0]]] + [(spectrum(made[0] * 1e-3),), (spectrum(made[0])[:-2],), ([],), (None,)]
+    found = C.reference.daylight_components(spark.createDataFrame(rows, f"spectrum {SPECTRUM}").repartition(3)).collect()
+    vectors = np.array([*made, made[0]])
+    vectors /= vectors.sum(axis=1, keepdims=True)
+    cov = np.cov(vectors.T)
+    parts = np.array([[r.value for r in sorted(found, key=lambda r: r.wl) if r.component == i] for i in range(4)])
+    assert {r.n for r in found} == {61} and len(found) == 4 * 81
+    assert parts[0] == pytest.approx(vectors.mean(axis=0), abs=1e-12)
+    assert parts[1:] @ parts[1:].T == pytest.approx(np.eye(3), abs=1e-6)
+    shares = {r.component: r.share for r in found}
+    for i, value in enumerate(np.linalg.eigvalsh(cov)[::-1][:3], 1):
+        assert np.abs(cov @ parts[i] - value * parts[i]).max() <= 1e-6 * value
+        assert shares[i] == pytest.approx(value / np.trace(cov))
+    few = spark.createDataFrame([(spectrum(made[i % 4]),) for i in range(20)], f"spectrum {SPECTRUM}")
+    assert C.reference.daylight_components(few).count() == 0
+
+
+def test_clear_days_of_the_sky_archive(spark, scratch_dir):
+    hours = [("1", 24, 9, 1), ("1", 24, 12, 1), ("1", 24, 15, 1), ("1", 24, 18, 4), ("1", 25, 9, 1), ("1", 25, 12, 1), ("2", 24, 9, 1), ("2", 24, 12, 1), ("2", 24, 15, 1), ("2", 24, 15, 3), ("3", 24, 6, 1)]
+    sky = spark.createDataFrame([(code, dt.datetime(2019, 6, day, hour), value) for code, day, hour, value in hours], "station_code string, datehour timestamp_ntz, sky int")
+    days = archives.clear_days(sky.union(sky))
+    found = sorted(tuple(r) for r in days.collect())
+    assert found == [("1", dt.date(2019, 6, 24), 3, 3, 1, 1), ("1", dt.date(2019, 6, 25), 2, 2, 0, 0), ("2", dt.date(2019, 6, 24), 3, 2, 0, 1)]
+    calendar = archives.write_calendar(days, "1", f"{scratch_dir}/calendar")
+    entries = spark.createDataFrame([(at(9),), (at(9, day=dt.datetime(2019, 6, 25)),)], "measured_at timestamp_ntz")
+    assert [r.measured_at for r in C.on_clear_days(entries, calendar).collect()] == [at(9)]
