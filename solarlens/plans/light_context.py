@@ -19,7 +19,7 @@ from solarlens.plans.entries import metrics_with_site
 from solarlens.plans.feeds import sun_angle_pages_parse, uvi_slot_table
 from solarlens.plans.pm_log import hourly_latest, pm_log, with_grades
 from solarlens.plans.spectra import valid_entries, valid_entries_with_metrics
-from solarlens.plans.stations import selectors_from_stations, stations
+from solarlens.plans.stations import selectors_from_stations, station_registry, stations
 from solarlens.session import keep_filters_above
 
 
@@ -113,6 +113,32 @@ def light_with_air_quality(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "measured_at", "datehour", "uvi", "uva", "swr", "lwr", "pm10", "pm25", "pm10_grade", "pm25_grade")
 
 
+def index_by_grade(slots: DataFrame, register: DataFrame, air: DataFrame) -> DataFrame:
+    """Mean UV index of every network station by season, hour and PM10 grade of its nearest air-quality station.
+
+    ``register`` lists every station once, ``air`` has one graded row for each station name and hour.
+    Slots without a grade don't count.  Slots are summed up by hour before they meet the air, so a slot
+    counts once.
+    """
+    names = register.where("kind = 'airq'").select(F.col("station_code").alias("nearest_airq"), F.col("name").alias("station"))
+    nearest = register.where("kind = 'uv'").join(names, "nearest_airq").select("station_code", "station")
+    hours = slots.where(F.col("tuvi").isNotNull()).groupBy("station_code", T.hour_floor(F.col("slot_at")).alias("datehour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("tuvi").alias("uvi"))
+    graded = hours.join(nearest, "station_code").join(air.where(F.col("pm10_grade").isNotNull()), ["station", "datehour"])
+    keys = ["station_code", T.season(F.month("datehour")).alias("season"), F.hour("datehour").alias("hour"), "pm10_grade"]
+    n = F.sum("n")
+    return graded.groupBy(*keys).agg(n.alias("n_slots"), (F.sum("uvi") / n).alias("mean_uvi"), (F.sum(F.col("pm10") * F.col("n")) / n).alias("mean_pm10"))
+
+
+def uvi_by_particulates(spark: SparkSession, root: str) -> DataFrame:
+    """How far particulates dim the UV index: the UV network by PM10 grade of the air nearby."""
+    register = station_registry(spark, root)
+    near = register.where("kind = 'airq'").join(register.select(F.col("nearest_airq").alias("station_code")), "station_code", "left_semi")
+    log = pm_log(spark, root)
+    log = log.join(near.select(F.col("name").alias("_name")), F.trim(log["station"]) == F.col("_name"), "left_semi")
+    return index_by_grade(uvi_slot_table(spark, root), register, with_grades(hourly_latest(log)).select("station", "datehour", "pm10", "pm10_grade"))
+
+
 #: Erythemal irradiance of one unit of the UV index in W/m2, and the seconds of a slot.
 IRRADIANCE_OF_INDEX, SLOT_SECONDS = 1 / 40, 600
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarlens.operators import requests as RQ
-from solarlens.operators.stations import forecast_cells, geocode_stations, resolve_selectors
-from solarlens.session import read_table
+from solarlens.operators.stations import forecast_cells, geocode_stations, resolve_selectors, station_register
+from solarlens.session import read_table, run_dir
+from solarlens.sinks.tables import rewrite_table
 
 FORECAST_AS_OF = dt.datetime(2020, 6, 15, 13, 5, 0)
 UVI_DAY = dt.date(2020, 6, 15)
@@ -33,6 +34,15 @@ def station_forecast_grid(spark: SparkSession, root: str) -> DataFrame:
     return forecast_cells(stations(spark, root), read_table(spark, root, "grid_nodes"))
 
 
+def station_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The station register: every station once, with coordinates, forecast cell and nearest air-quality station.
+
+    The register is written as a table, which replaces the one before.
+    """
+    register = station_register(stations(spark, root), read_table(spark, root, "geocode_replies"), read_table(spark, root, "grid_nodes"))
+    return rewrite_table(register, f"{run_dir(spark, 'station_registry')}/table")
+
+
 def selectors_from_stations(st: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The standard selector set, derived from the station table.
 
