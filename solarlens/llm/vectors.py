@@ -40,6 +40,8 @@ CANDIDATES, DEGREE, DETOUR = 48, 16, 1.2
 FAR_CANDIDATES, FAR_DEGREE = 16, 4
 #: Beam of the greedy search.
 BEAM = 24
+#: About so many neighbours are looked at together, to bound memory however long the lists are.
+MOST_NEIGHBOURS = 50_000
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -117,10 +119,12 @@ def range_search(vectors: np.ndarray, lists: np.ndarray, least: float) -> np.nda
         bar = np.minimum(np.partition(score[active], n - beam, axis=1)[:, n - beam], least)
         row, column = np.nonzero((score[active] >= bar[:, None]) & (score[active] > -np.inf) & ~opened[active])
         opened[active[row], column] = True
-        for first in range(0, len(row), 10_000):
-            at = column[first : first + 10_000]
+        part = np.cumsum(begins[column + 1] - begins[column]) // MOST_NEIGHBOURS
+        ends = [*np.flatnonzero(np.diff(part)) + 1, len(row)]
+        for first, end in zip([0, *ends], ends):
+            at = column[first:end]
             sizes = begins[at + 1] - begins[at]
-            who = np.repeat(active[row[first : first + 10_000]], sizes)
+            who = np.repeat(active[row[first:end]], sizes)
             what = neighbours[np.arange(len(who)) + np.repeat(begins[at] - np.cumsum(sizes) + sizes, sizes)]
             new = score[who, what] == -np.inf
             who, what = np.divmod(np.unique(who[new] * n + what[new]), n)
