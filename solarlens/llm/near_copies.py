@@ -12,6 +12,10 @@ Equal signature bands put texts into buckets.  Each member of a bucket is compar
 bucket's most central member (the one that shares most buckets with others) by the exact
 overlap of their multisets, and linked if it reaches the threshold; classes are the connected
 components.  So copies cost one comparison for each bucket, not one for each pair.
+
+Two texts of a bucket may be alike although neither is like its central member.  Where a bucket
+still holds texts of several classes, these are therefore compared across classes.  Texts can only
+reach the threshold if they share one of their rarest shingles, so only such pairs are looked at.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: At a similarity of 0.8, two texts share a band with a chance of 0.99995.
 BANDS, ROWS = 25, 5
+#: So many of their rarest common shingles must two texts share before they are compared across classes.
+SHARED_RARE = 4
 #: About so many points are drawn at once, to bound memory.
 MOST_DRAWS = 100_000
 
@@ -95,13 +101,12 @@ def band_keys(texts: pa.Array) -> pa.Array:
 
 def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     """Exact weighted Jaccard similarity of the shingle multisets of two text columns, row by row."""
-    both = pa.chunked_array([x.cast(pa.large_string()) for x in (left, right)]).combine_chunks()
-    n = len(left)
-    pairs = both.take(pa.array(np.arange(2 * n).reshape(2, n).T.reshape(-1)))
     out = []
-    step = 512
-    for i in range(0, 2 * n, step):
-        parts = [(words(c), len(c)) for c in chunks(pairs.slice(i, step))]
+    step = 256
+    for i in range(0, len(left), step):
+        both = pa.chunked_array([x.slice(i, step).cast(pa.large_string()) for x in (left, right)]).combine_chunks()
+        pairs = both.take(pa.array(np.arange(len(both)).reshape(2, -1).T.reshape(-1)))
+        parts = [(words(c), len(c)) for c in chunks(pairs)]
         key, text, times, base = [], [], [], 0
         for found, size in parts:
             k, t, c = bags(found, SHINGLE_WORDS)
@@ -117,12 +122,64 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else np.zeros(0))
 
 
+def shingle_hashes(texts: pa.Array) -> pa.Array:
+    """The shingle multiset of each text as a set: the n-th occurrence of a shingle is an element of its own."""
+    values, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for chunk in chunks(texts):
+        found = words(chunk)
+        keys, text, times = bags(found, SHINGLE_WORDS)
+        number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        hashes = mix(np.repeat(_own_keys(found, keys), times) + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        values.append(hashes.view(np.int64))
+        sizes.append(np.bincount(text, times, len(chunk)).astype(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(values)))
+
+
+text_shingles = F.arrow_udf(shingle_hashes, ArrayType(LongType()))
 text_bands = F.arrow_udf(band_keys, ArrayType(LongType()))
 similarity = F.arrow_udf(overlap, DoubleType())
 
 
+def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose texts reach the threshold."""
+    judged = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    return judged.select("a", "b", similarity("left", "right").alias("overlap")).where(F.col("overlap") >= MIN_SIMILARITY).select("a", "b")
+
+
+def _across(rows: DataFrame, key: str) -> DataFrame:
+    """Rows outside the largest class of their ``key``, and all rows of such keys: columns of ``rows``, and ``largest``.
+
+    Every pair of two classes has a row outside the largest one, so a large class is never paired with itself.
+    """
+    sizes = rows.groupBy(key, "root").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy(key).agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    return rows.join(mixed.drop("classes"), key)
+
+
+def _links_across(rows: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between texts that share a bucket but that ``links`` leaves in different classes."""
+    roots = connected_components(links).withColumnRenamed("node", "copy")
+    rooted = rows.join(roots, "copy", "left").select("copy", "band", F.coalesce("root", "copy").alias("root"))
+    open_texts = _across(rooted, "band").select("copy", "root").distinct()
+    shingles = open_texts.join(texts, "copy").select("copy", "root", text_shingles("text").alias("all"))
+    shingles = shingles.select("copy", "root", F.size("all").alias("n"), F.explode("all").alias("shingle")).transform(stored)
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    # With shingles in one order for all texts, rarest first, the first SHARED_RARE that two alike texts have
+    # in common are followed by nearly all others they share, so they stand near the front of both.
+    ordered = shingles.join(common, "shingle").groupBy("copy", "root", "n").agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+    reach = F.greatest(F.size("shared") - F.ceil(F.col("n") * MIN_SIMILARITY - 1e-6) + SHARED_RARE, F.lit(0)).cast("int")
+    rarest = ordered.select("copy", "root", "n", F.size("shared").alias("rest"), F.posexplode(F.slice("shared", 1, reach)).alias("place", "x"))
+    met = _across(rarest.select("copy", "root", "n", (F.col("rest") - F.col("place")).alias("rest"), "x.shingle"), "shingle").transform(stored)
+    one = met.where("root != largest").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("copy", "root", "n", "rest")])
+    needed = (F.col("n") + F.col("n_a")) * (MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-6
+    both = one.join(met, "shingle").where((F.col("root") != F.col("root_a")) & (F.least("rest", "rest_a") >= needed - SHARED_RARE + 1))
+    pairs = both.groupBy(F.least("copy_a", "copy").alias("a"), F.greatest("copy_a", "copy").alias("b")).agg(
+        F.count_distinct("shingle").alias("met"), F.first(needed).alias("needed")).where(F.col("met") >= F.least(F.lit(SHARED_RARE), F.ceil("needed"))).select("a", "b")
+    return _alike(pairs, texts)
+
+
 def _links(docs: DataFrame) -> DataFrame:
-    """Verified links ``a``, ``b`` between different texts, each named by its digest."""
+    """Verified links ``a``, ``b`` between different texts, each named by its digest; they join all alike texts that share a bucket."""
     copies = docs.select(F.md5("text").alias("copy"), text_bands("text").alias("bands")).where("bands is not null")
     rows = copies.groupBy("copy").agg(F.first("bands").alias("bands")).select("copy", F.explode("bands").alias("band"))
     rows = rows.transform(stored)
@@ -135,13 +192,13 @@ def _links(docs: DataFrame) -> DataFrame:
     # Exact copies are merged where they are read, so a text with many of them never meets in one task.
     texts = docs.groupBy(F.md5("text").alias("copy")).agg(F.first("text").alias("text")).join(wanted, "copy", "left_semi")
     texts = texts.transform(stored)
-    judged = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    return judged.select("a", "b", similarity("left", "right").alias("overlap")).where(F.col("overlap") >= MIN_SIMILARITY)
+    links = _alike(pairs, texts).transform(stored)
+    return links.union(_links_across(rows, texts, links))
 
 
 def _rooted(docs: DataFrame) -> DataFrame:
     """Every different text with its smallest doc_id and the root of its class: columns ``copy``, ``least`` and ``root``."""
-    roots = connected_components(_links(docs).select("a", "b"))
+    roots = connected_components(_links(docs))
     least = docs.where("text is not null").groupBy(F.md5("text").alias("copy")).agg(F.min("doc_id").alias("least"))
     return least.join(roots.withColumnRenamed("node", "copy"), "copy", "left").select("copy", "least", F.coalesce("root", "copy").alias("root")).transform(stored)
 

@@ -65,6 +65,21 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_alike_texts_are_linked_whatever_text_is_central(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # All texts share one bucket, so at most one of the groups is like its central member.
+    monkeypatch.setattr(near_copies, "text_bands", lambda text: F.when(F.length(text) > 0, F.array(F.lit(1).cast("long"))))
+    bases = [prose(i, 60 + 40 * i) for i in range(5)]
+    bases += ["w " * 300 + bases[0], "one two three"]
+    texts = bases + [t + " tail" for t in bases] + [edited(bases[3], 40, "x")] + [edited(bases[4], 12, "y"), bases[2] + " " + bases[1]]
+    bags = [shingles(t) for t in texts]
+    alike = [(i, j) for i, a in enumerate(bags) for j, b in enumerate(bags[:i]) if 5 * sum((a & b).values()) >= 4 * sum((a | b).values())]
+    assert len(alike) > 6
+    got = near_copies.group_near_copies(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(classes(len(texts), alike)))
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     a, b, c, d = (prose(i, 80) for i in range(4))
     rows = [(1, a, "s"), (1, b, "s"), (1, b, "s"), (None, c, "s"), (None, c, "s"), (None, d, "s"), (7, d, "s"), (None, None, "s")]
