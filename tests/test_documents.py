@@ -8,7 +8,7 @@ import pytest
 
 from solarlens.operators import entries as E
 from solarlens.operators.spectral import METRICS, with_light_metrics
-from solarlens.plans.entries import document_filter, entry_documents, store_documents
+from solarlens.plans.entries import document_filter, entry_documents, entry_json_views, store_documents
 from solarlens.sources.spectra import parse_isd
 from test_isd_parse import BASE, files_df
 
@@ -37,6 +37,16 @@ def test_views_as_json(made_up):
         E.documents(made_up, "other")
 
 
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_json_views_read_each_file_once(spark, made_up, sf0001):
+    got = {(r.file_id, r.view): r.document for r in E.json_views(made_up, ("basic", "ird")).collect()}
+    assert got == {(r.file_id, v): r.document for v in ("basic", "ird") for r in E.json_documents(made_up, v).collect()}
+    assert optimized(entry_json_views(spark, sf0001)).count("Relation [") == 1
+
+
 def test_stored_documents_are_the_same(made_up, scratch_dir):
     docs = E.documents(made_up)
     stored = store_documents(docs, f"{scratch_dir}/documents")
