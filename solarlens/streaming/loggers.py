@@ -27,7 +27,7 @@ from solarlens.streaming.merge import (
 
 UVI_TABLE_SCHEMA = (
     "station_code string, slot_at timestamp_ntz, date string, time string, tuvi double, "
-    "fetched_at timestamp_ntz, reply_id bigint, pos int"
+    "fetched_at timestamp_ntz, reply_id bigint, pos int, month string"
 )
 AIRQ_TABLE_SCHEMA = (
     "station string, datehour timestamp_ntz, khai_grade int, khai_value int, no2 double, co double, "
@@ -93,12 +93,13 @@ def log_uvi(spark: SparkSession, source: str, table: str, checkpoint: str,
 
     A slot missing from one reply and sent by a later one is added when it arrives;
     the earliest fetched reply holding a slot wins (then smaller reply id and position).
-    Replies that land again are dropped before they are taken apart.
+    Replies that land again are dropped before they are taken apart.  The table is partitioned
+    by month: a day holds so few slots that most time would go into opening files.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        items = R.flatten_uvi(batch).where(F.col("slot_at").isNotNull())
+        items = R.flatten_uvi(batch).where(F.col("slot_at").isNotNull()).withColumn("month", F.date_format("slot_at", "yyyy-MM"))
         merge_batch(spark, table, items, ["station_code", "slot_at"],
-                    [F.col("fetched_at"), F.col("reply_id"), F.col("pos")], "date", UVI_TABLE_SCHEMA)
+                    [F.col("fetched_at"), F.col("reply_id"), F.col("pos")], "month", UVI_TABLE_SCHEMA)
 
     replies = first_arrivals(landed_stream(spark, source), ["station_code", "term", "fetched_at", "body"])
     run_stream(replies, handle, checkpoint, trigger)

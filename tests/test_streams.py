@@ -57,6 +57,8 @@ def test_uvi_log_survives_restart(spark, data_dir, scratch_dir):
         "station_code", "slot_at", "date", "time", "tuvi")
     assert got.count() == got.select("station_code", "slot_at").distinct().count()
     assert bag(spark_rows(got)) == bag(spark_rows(want))
+    months = {r.date[:7] for r in want.select("date").distinct().collect()}
+    assert {name for name in os.listdir(table) if "=" in name} == {f"month={m}" for m in months}
 
 
 def test_spectra_ingest_equals_batch(spark, data_dir, scratch_dir):
