@@ -47,6 +47,13 @@ def test_json_views_read_each_file_once(spark, made_up, sf0001):
     assert optimized(entry_json_views(spark, sf0001)).count("Relation [") == 1
 
 
+def test_attributes_at_wavelengths_are_found_by_place(made_up):
+    looked = E.attribute_lookup(made_up, ["300", "320.0", "299", "CCT"])
+    assert optimized(looked).count("zip_with") == optimized(made_up).count("zip_with")
+    assert {r.attribute: r.value_text for r in looked.where("file_id = 0").collect()} == {"300": "0.01", "320.0": "0.5", "299": None, "CCT": "5600"}
+    assert {r.value_text for r in looked.where("file_id = 2 and attribute != 'CCT'").collect()} == {None}
+
+
 def test_stored_documents_are_the_same(made_up, scratch_dir):
     docs = E.documents(made_up)
     stored = store_documents(docs, f"{scratch_dir}/documents")
