@@ -91,7 +91,8 @@ def upsert_entries(spark: SparkSession, store: str, entries: DataFrame) -> None:
         return rows.select("row_key", "version_at", "version_path", "date", F.inline("cells")).select(*columns)
 
     if not path_exists(spark, store):
-        replace_partitions(spark, store, as_cells(new), "date")
+        # Entries are dealt out whole: taken apart, they have hundreds of rows each.
+        replace_partitions(spark, store, as_cells(new.repartitionByRange("date", "row_key")), "date", dealt=True)
         return
     existing = _read_store(spark, store).join(new.select("date").distinct(), "date", "left_semi")
     versions = existing.groupBy("row_key").agg(F.max(F.struct("version_at", "version_path")).alias("_stored"))

@@ -250,18 +250,20 @@ def finish_replacements(spark: SparkSession, table: str) -> None:
 
 
 def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str,
-                       listed: Optional[DataFrame] = None) -> None:
+                       listed: Optional[DataFrame] = None, dealt: bool = False) -> None:
     """Make the partitions ``rows`` covers (and any ``listed`` values) hold exactly ``rows``.
 
     ``rows`` may read ``table`` itself: it is written to a staging folder once, and its partition
     folders are then moved into the table, leaving all others untouched.  A listed partition
     left without rows is removed.  The table is created when absent.  After a stop midway,
-    ``finish_replacements`` completes the move; every writer calls it first.
+    ``finish_replacements`` completes the move; every writer calls it first.  ``dealt`` says that
+    ``rows`` are already spread by ``partition_col``, so they aren't shuffled again.
     """
     root, run = table.rstrip("/"), uuid.uuid4().hex[:12]
     staged = f"{root}.staging-{run}"
     # Few tasks write each partition value; adaptive execution splits a large value.
-    rows.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
+    spread = rows if dealt else rows.hint("rebalance", partition_col)
+    spread.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
     if listed is not None:
         fs, _ = _fs(spark, staged)
         for (value,) in listed.select(F.col(partition_col).cast("string")).distinct().toLocalIterator():

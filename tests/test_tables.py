@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from solarlens.plans import spectra
 from solarlens.plans.entries import valid_entries_with_metrics
@@ -123,3 +124,10 @@ def test_files_land_after_an_empty_or_stopped_first_load(spark, sf0001, scratch_
         with pytest.raises(KeyboardInterrupt):
             update_light_metrics(files, f"{scratch_dir}/b", f"{scratch_dir}/b_bad")
     assert update_light_metrics(files, f"{scratch_dir}/b", f"{scratch_dir}/b_bad").count() == isd
+
+
+def test_rows_dealt_out_before_are_not_shuffled_again(spark, scratch_dir):
+    table = f"{scratch_dir}/dealt"
+    tables.replace_partitions(spark, table, spark.range(0, 30, 1, 3).withColumn("day", F.lit("x")), "day", dealt=True)
+    found = spark.read.parquet(table)
+    assert len(found.inputFiles()) == 3 and sorted(r.id for r in found.collect()) == list(range(30))
