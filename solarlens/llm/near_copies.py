@@ -32,8 +32,8 @@ from solarlens.session import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: At a similarity of 0.8, two texts share a band with a chance of 0.99995.
-BANDS, ROWS = 25, 5
+#: At a similarity of 0.8, two texts share no band with a chance of 1 in 8 million.
+BANDS, ROWS = 40, 5
 #: So many of their rarest common shingles must two texts share before they are compared across classes.
 SHARED_RARE = 4
 #: About so many points are drawn at once, to bound memory.

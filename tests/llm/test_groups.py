@@ -80,6 +80,16 @@ def test_alike_texts_are_linked_whatever_text_is_central(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(classes(len(texts), alike)))
 
 
+def test_texts_at_the_threshold_share_a_bucket():
+    import pyarrow as pa
+
+    for i in (7717, 12039):
+        pair = [" ".join([f"w{i}-{j}" for j in range(12)] + [last]) for last in ("here", "there")]
+        assert near_copies.overlap(pa.array(pair[:1]), pa.array(pair[1:])).to_pylist() == [near_copies.MIN_SIMILARITY]
+        a, b = near_copies.band_keys(pa.array(pair)).to_pylist()
+        assert set(a) & set(b)
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     a, b, c, d = (prose(i, 80) for i in range(4))
     rows = [(1, a, "s"), (1, b, "s"), (1, b, "s"), (None, c, "s"), (None, c, "s"), (None, d, "s"), (7, d, "s"), (None, None, "s")]
