@@ -80,6 +80,19 @@ def test_alike_texts_are_linked_whatever_text_is_central(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(classes(len(texts), alike)))
 
 
+def test_near_copies_read_each_text_in_one_python_step(spark, monkeypatch):
+    plans = []
+
+    def noted(df, stored=near_copies.stored):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(near_copies, "stored", noted)
+    texts = [edited(prose(1, 200), 20 + i, f"edit{i}") for i in range(30)]
+    assert near_copies.group_near_copies(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).count() == 30
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
 def test_texts_at_the_threshold_share_a_bucket():
     import pyarrow as pa
 
