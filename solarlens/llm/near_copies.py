@@ -141,12 +141,16 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def differences(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Number of shingles of both texts, and a hash of each that only one has; further occurrences count as others."""
+    """Number of shingles of both texts, and a hash of each that only one has; further occurrences count as others.
+
+    Hashes of shingles that the left text has are odd, those of shingles that it lacks are even.
+    """
     counts, values, lengths = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for row, key, more, sizes in _compared(left, right):
         times = np.abs(more)
         number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        hashes = mix(np.repeat(key * np.uint64(2) + (more > 0), times) + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        hashes = mix(np.repeat(key, times) + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        hashes = (hashes & ~np.uint64(1)) | np.repeat(more > 0, times).astype(np.uint64)
         counts.append(sizes), values.append(hashes.view(np.int64)), lengths.append(np.bincount(row, times, len(sizes)).astype(np.int64))
     n, ends = np.concatenate(counts), np.cumsum(np.concatenate(lengths)).astype(np.int32)
     apart = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values)))
@@ -176,8 +180,10 @@ def _links_across(pairs: DataFrame, texts: DataFrame, links: DataFrame) -> DataF
     read = read.transform(keep_filters_above).select("copy", "hub", "root", "far", "x.*")
     apart = read.select("copy", "hub", "root", "far", "n", "n_hub", F.size("apart").alias("d"), F.explode("apart").alias("shingle")).transform(stored)
     common = apart.groupBy("hub", "shingle").agg(F.count("*").alias("times")).where("times > 1")
-    same = ["copy", "hub", "root", "far", "n", "d"]
-    ordered = apart.join(common, ["hub", "shingle"]).groupBy(*same, "n_hub").agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+    ordered = apart.join(common, ["hub", "shingle"]).groupBy("copy", "hub", "root", "far", "n", "n_hub", "d").agg(
+        F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("shared"), F.sum(F.col("shingle").bitwiseAND(1)).alias("added_shared"))
+    ordered = ordered.withColumn("added", (F.col("d") + F.col("n") - F.col("n_hub")) / 2)
+    same = ["copy", "hub", "root", "far", "n", "d", "added", "added_shared"]
     # Alike texts of n and m shingles differ in at most SLACK * (n + m).  One of them is not in the hub's class, so
     # it differs from the hub in more.  This gives the least number of differences from the hub that both must share.
     least = F.when(F.col("far"), (F.col("d") - SLACK * (F.col("n") + F.col("n_hub"))) / (1 + SLACK)).otherwise((F.col("d") + SLACK * (F.col("n_hub") - F.col("n"))) / 2)
@@ -185,9 +191,13 @@ def _links_across(pairs: DataFrame, texts: DataFrame, links: DataFrame) -> DataF
     reach = F.greatest(F.size("shared") - F.greatest(F.ceil(least - 1e-6), F.lit(1)) + SHARED_RARE, F.lit(0)).cast("int")
     rarest = ordered.select(*same, F.size("shared").alias("rest"), F.posexplode(F.slice("shared", 1, reach)).alias("place", "x"))
     met = rarest.select(*same, (F.col("rest") - F.col("place")).alias("rest"), "x.shingle").transform(stored)
-    one = met.where("far").select("hub", "shingle", *[F.col(c).alias(f"{c}_a") for c in ("copy", "root", "n", "d", "rest")])
+    one = met.where("far").select("hub", "shingle", *[F.col(c).alias(f"{c}_a") for c in ("copy", "root", "n", "d", "added", "added_shared", "rest")])
     needed = F.greatest((F.col("d") + F.col("d_a") - SLACK * (F.col("n") + F.col("n_a"))) / 2 - 1e-6, F.lit(1))
-    both = one.join(met, ["hub", "shingle"]).where((F.col("root") != F.col("root_a")) & (F.least("rest", "rest_a") >= needed - SHARED_RARE + 1))
+    # Even if both lack the same shingles of the hub, as far as their numbers allow, they must share so many that it lacks.
+    lacking = F.abs((F.col("d") - F.col("added")) - (F.col("d_a") - F.col("added_a")))
+    needed_added = (F.col("added") + F.col("added_a") + lacking - SLACK * (F.col("n") + F.col("n_a"))) / 2 - 1e-6
+    possible = (F.least("rest", "rest_a") >= needed - SHARED_RARE + 1) & (F.least("added_shared", "added_shared_a") >= needed_added)
+    both = one.join(met, ["hub", "shingle"]).where((F.col("root") != F.col("root_a")) & possible)
     found = both.groupBy("hub", F.least("copy_a", "copy").alias("a"), F.greatest("copy_a", "copy").alias("b")).agg(
         F.count_distinct("shingle").alias("met"), F.first(needed).alias("needed")).where(F.col("met") >= F.least(F.lit(SHARED_RARE), F.ceil("needed")))
     return _alike(found.select("a", "b").distinct(), texts)
