@@ -178,11 +178,14 @@ def _links_across(pairs: DataFrame, texts: DataFrame, links: DataFrame) -> DataF
     read = members.join(texts.toDF("copy", "left"), "copy").join(texts.toDF("hub", "right"), "hub")
     read = read.select("copy", "hub", "root", "far", text_differences("left", "right").alias("x"))
     read = read.transform(keep_filters_above).select("copy", "hub", "root", "far", "x.*")
-    apart = read.select("copy", "hub", "root", "far", "n", "n_hub", F.size("apart").alias("d"), F.explode("apart").alias("shingle")).transform(stored)
-    common = apart.groupBy("hub", "shingle").agg(F.count("*").alias("times")).where("times > 1")
-    ordered = apart.join(common, ["hub", "shingle"]).groupBy("copy", "hub", "root", "far", "n", "n_hub", "d").agg(
+    read = read.withColumn("pair", F.xxhash64("copy", "hub")).withColumn("d", F.size("apart")).transform(stored)
+    # There are many differences, so each carries two numbers only; the last bit still tells added shingles.
+    apart = read.select("pair", "hub", F.explode("apart").alias("x"))
+    apart = apart.select("pair", F.shiftleft(F.shiftright(F.xxhash64("hub", "x"), 1), 1).bitwiseOR(F.col("x").bitwiseAND(1)).alias("shingle"))
+    common = apart.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    ordered = apart.join(common, "shingle").groupBy("pair").agg(
         F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("shared"), F.sum(F.col("shingle").bitwiseAND(1)).alias("added_shared"))
-    ordered = ordered.withColumn("added", (F.col("d") + F.col("n") - F.col("n_hub")) / 2)
+    ordered = ordered.join(read.drop("apart"), "pair").withColumn("added", (F.col("d") + F.col("n") - F.col("n_hub")) / 2)
     same = ["copy", "hub", "root", "far", "n", "d", "added", "added_shared"]
     # Alike texts of n and m shingles differ in at most SLACK * (n + m).  One of them is not in the hub's class, so
     # it differs from the hub in more.  This gives the least number of differences from the hub that both must share.
