@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,22 @@ def test_components(spark):
     assert connected_components(links.limit(0)).count() == 0
 
 
+def test_components_leave_no_shuffle_files(spark):
+    def files():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size())}
+
+    before, links = files(), spark.range(200).selectExpr("id a", "id + 1 b")
+    assert connected_components(links).where("root = 0").count() == 201
+    # The last count is the caller's own query, and files are removed in the background.
+    for _ in range(50):
+        left = {x.split("_")[1] for x in files() - before if x.startswith("shuffle_")}
+        if len(left) <= 3:
+            break
+        time.sleep(0.2)
+    assert len(left) <= 3
+
+
 def test_near_copies_match_brute_force(spark):
     texts = [prose(i, 200) for i in range(12)]
     texts += [edited(texts[i % 6], 60 + 40 * (i % 4), f"new{i}") for i in range(24)] + texts[:3] * 3
