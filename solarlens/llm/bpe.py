@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from solarlens.llm.bpe_automaton import TokenAutomaton, compile_tokenizer
 from solarlens.llm.text_pieces import PieceEncoder, pack
 
+#: About so many bytes of token ids are handed back at once.
+PART_BYTES = 1 << 21
+#: So many strings are remembered where encoding shares its Python workers, and their memory, with other steps of a job.
+REMEMBERED = 100_000
+
 
 @cache
 def automaton(name: str) -> TokenAutomaton:
@@ -22,9 +28,9 @@ def automaton(name: str) -> TokenAutomaton:
 
 
 @cache
-def encoder(name: str) -> PieceEncoder:
+def encoder(name: str, most: int = 400_000) -> PieceEncoder:
     found = automaton(name)
-    return PieceEncoder(lambda word: pack(found.encode_word(word.encode())), lambda text: pack(found.encode(text)), found.special, most=400_000)
+    return PieceEncoder(lambda word: pack(found.encode_word(word.encode())), lambda text: pack(found.encode(text)), found.special, most)
 
 
 def send_file(spark: SparkSession, path: str) -> str:
@@ -33,18 +39,27 @@ def send_file(spark: SparkSession, path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def encode_column(text: Column, name: str) -> Column:
-    """Token ids of every whole text, packed as little-endian unsigned 32-bit integers; null is empty."""
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder(name).packed(x.as_py() or "" for x in texts), pa.binary())
+def encode_batches(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Rows with the token ids of their whole ``text`` in its place, packed as little-endian unsigned 32-bit integers.
 
-    return F.arrow_udf(encode, BinaryType())(text)
+    Null texts have no ids.  A batch of long texts comes back in parts, so that its ids are never all in memory.
+    """
+    for batch in batches:
+        texts, others = batch.column("text"), batch.drop_columns("text")
+        ids, size, first = [], 0, 0
+        for i, x in enumerate(encoder(name, REMEMBERED).packed(x.as_py() or "" for x in texts), 1):
+            ids.append(x)
+            size += len(x)
+            if size >= PART_BYTES or i == len(texts):
+                yield others.slice(first, i - first).append_column("ids", pa.array(ids, pa.binary()))
+                ids, size, first = [], 0, i
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, source, n_tokens and packed ids of every whole text of ``docs``."""
-    ids = encode_column(F.col("text"), send_file(docs.sparkSession, tokenizer))
-    encoded = docs.select("doc_id", "source", ids.alias("ids"))
+    name, rows = send_file(docs.sparkSession, tokenizer), docs.select("doc_id", "source", "text")
+    result = StructType([*rows.schema.fields[:2], StructField("ids", BinaryType())])
+    encoded = rows.mapInArrow(lambda batches: encode_batches(batches, name), result)
     return encoded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

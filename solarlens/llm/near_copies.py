@@ -32,7 +32,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from solarlens.llm.components import connected_components
 from solarlens.llm.text_arrays import Words, bags, chunks, mix, words
-from solarlens.session import keep_filters_above, stored
+from solarlens.session import SMALL_BATCHES, keep_filters_above, settings, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -227,7 +227,8 @@ def _links(docs: DataFrame) -> DataFrame:
 
 def _rooted(docs: DataFrame) -> DataFrame:
     """Every different text with its smallest doc_id and the root of its class: columns ``copy``, ``least`` and ``root``."""
-    roots = connected_components(_links(docs))
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        roots = connected_components(_links(docs))
     least = docs.where("text is not null").groupBy(F.md5("text").alias("copy")).agg(F.min("doc_id").alias("least"))
     return least.join(roots.withColumnRenamed("node", "copy"), "copy", "left").select("copy", "least", F.coalesce("root", "copy").alias("root")).transform(stored)
 
